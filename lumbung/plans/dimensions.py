@@ -454,13 +454,18 @@ def load_dim_date(sources) -> DataFrame:
     return assign_small_keys(rows, "waktu_id", nulls_last("tanggal")).select(*CALENDAR_COLUMNS)
 
 
-def refresh_dim_date(dim: DataFrame, sources) -> DataFrame:
-    """Next calendar: stored rows plus unseen dates in 1900-01-01..2262-04-11, keys continuing."""
+def calendar_additions(dim: DataFrame, sources) -> DataFrame:
+    """Calendar rows for unseen dates in 1900-01-01..2262-04-11, keys continuing in date order."""
     days = observed_days(sources).where(within("tanggal", *CALENDAR_RANGE))
     fresh = days.join(dim.select("tanggal"), "tanggal", "left_anti")
     start = max_key(dim, "waktu_id")
     added = assign_small_keys(_calendar_rows(fresh), "waktu_id", nulls_last("tanggal"), start)
-    return dim.select(*CALENDAR_COLUMNS).unionByName(added.select(*CALENDAR_COLUMNS))
+    return added.select(*CALENDAR_COLUMNS)
+
+
+def refresh_dim_date(dim: DataFrame, sources) -> DataFrame:
+    """Next calendar: stored rows plus the additions."""
+    return dim.select(*CALENDAR_COLUMNS).unionByName(calendar_additions(dim, sources))
 
 
 def conform_dimension(df: DataFrame, name: str) -> DataFrame:

@@ -28,9 +28,10 @@ def build_session(master: str | None = None, app_name: str = "lumbung", conf: di
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set on the SparkContext).
+    """The shared folder for lineage cuts and run state.
 
-    Lineage cuts and run state go there, so every executor and a restarted driver can read them.
+    It is ``spark.checkpoint.dir`` when the session names one; otherwise a ``checkpoints``
+    folder under ``spark.sql.warehouse.dir``, the session's shared table location.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -40,8 +41,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can read"
-        )
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
