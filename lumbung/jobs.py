@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,14 +50,39 @@ def _sources(spark: SparkSession, source_dir: str):
     return read_sources(spark, source_dir)
 
 
-def dimensions(sources, as_of: dt.date = COURSE_AS_OF, change_status: bool = False) -> FA.Dimensions:
-    """The student, course and calendar dimensions (and optionally change statuses) of a snapshot."""
-    return FA.Dimensions(
-        student=D.load_dim_student(sources["mahasiswa"], sources["jurusan"], sources["dosen_wali"]),
-        course=D.load_dim_course(sources["mata_kuliah"], sources["kelas"], as_of),
-        calendar=D.load_dim_date(sources),
-        change_status=D.load_dim_change_status(sources["detail_frs"]) if change_status else None,
-    )
+class SnapshotDimensions:
+    """The dimensions of one source snapshot, each built on first use and checkpointed.
+
+    A fact looks a dimension up several times and several facts share it; the checkpoint
+    computes each dimension once and cuts its lineage from the source scans.
+    """
+
+    def __init__(self, sources, as_of: dt.date = COURSE_AS_OF):
+        self._sources = sources
+        self._as_of = as_of
+
+    @cached_property
+    def student(self) -> DataFrame:
+        s = self._sources
+        return D.load_dim_student(s["mahasiswa"], s["jurusan"], s["dosen_wali"]).checkpoint()
+
+    @cached_property
+    def course(self) -> DataFrame:
+        s = self._sources
+        return D.load_dim_course(s["mata_kuliah"], s["kelas"], self._as_of).checkpoint()
+
+    @cached_property
+    def calendar(self) -> DataFrame:
+        return D.load_dim_date(self._sources).checkpoint()
+
+    @cached_property
+    def change_status(self) -> DataFrame:
+        return D.load_dim_change_status(self._sources["detail_frs"]).checkpoint()
+
+
+def dimensions(sources, as_of: dt.date = COURSE_AS_OF) -> SnapshotDimensions:
+    """The student, course, calendar and change-status dimensions of a snapshot, built lazily."""
+    return SnapshotDimensions(sources, as_of)
 
 
 # ---------------------------------------------------------------- initial loads
@@ -110,7 +136,7 @@ def load_fact_enrollment_gpa_per_semester(spark, source_dir) -> DataFrame:
 
 def load_fact_class_change(spark, source_dir) -> DataFrame:
     s = _sources(spark, source_dir)
-    return FA.load_fact_class_change(s, dimensions(s, change_status=True))
+    return FA.load_fact_class_change(s, dimensions(s))
 
 
 def load_fact_approval(spark, source_dir) -> DataFrame:
@@ -149,7 +175,7 @@ def enrollment_credits_by_department_semester(spark, source_dir) -> DataFrame:
 
 def drop_rate_by_course(spark, source_dir) -> DataFrame:
     s = _sources(spark, source_dir)
-    return R.drop_rate_by_course(s, dimensions(s, change_status=True))
+    return R.drop_rate_by_course(s, dimensions(s))
 
 
 def advisor_approval_rates(spark, source_dir) -> DataFrame:
@@ -169,8 +195,7 @@ def approx_verification_days_quantiles(spark, source_dir) -> DataFrame:
 
 def gpa_by_department_semester(spark, source_dir) -> DataFrame:
     s = _sources(spark, source_dir)
-    student = D.load_dim_student(s["mahasiswa"], s["jurusan"], s["dosen_wali"])
-    return R.gpa_by_department_semester(s, FA.Dimensions(student, None, None))
+    return R.gpa_by_department_semester(s, dimensions(s))
 
 
 def enrollment_unmatched_dates(spark, source_dir) -> DataFrame:

@@ -70,7 +70,7 @@ def assign_surrogate_keys(
     a one-value Column computed by Spark. Needs a checkpoint directory on the session.
     """
     tie = "__tie"
-    pid, local, offset = "__pid", "__local", "__offset"
+    pid, local = "__pid", "__local"
     ordered = df.withColumn(tie, F.rand(7)).orderBy(*_sort_columns(order), F.col(tie))
     # The checkpoint fixes partition contents and order, so counting and numbering agree.
     ordered = ordered.checkpoint(eager=True).drop(tie)
@@ -82,21 +82,16 @@ def assign_surrogate_keys(
         ).alias(local),
         *df.columns,
     )
-    counts = located.groupBy(pid).agg(F.count(F.lit(1)).alias("__n"))
-    # One row per partition: a bounded table, safe to broadcast.
-    offsets = counts.select(
-        pid,
-        F.coalesce(
-            F.sum("__n").over(
-                Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias(offset),
-    )
+    # One count per partition reaches the driver: bounded by the partition count, not the data.
+    counts = dict(located.groupBy(pid).agg(F.count(F.lit(1))).collect())
+    offsets, running = [], 0
+    for p in range(max(counts, default=-1) + 1):
+        offsets.append(running)
+        running += counts.get(p, 0)
     base = start_after if isinstance(start_after, Column) else F.lit(int(start_after))
-    numbered = located.join(F.broadcast(offsets), pid)
-    return numbered.select(
-        (base.cast("long") + F.col(offset) + F.col(local) + F.lit(1)).alias(key), *df.columns
+    offset = F.element_at(F.lit(offsets or [0]).cast("array<bigint>"), F.col(pid) + 1)
+    return located.select(
+        (base.cast("long") + offset + F.col(local) + F.lit(1)).alias(key), *df.columns
     )
 
 

@@ -20,7 +20,6 @@ from lumbung.functions import (
     clean_label,
     compact_degrees,
     has_at_sign,
-    null_outside,
     punctuate_degrees,
     strip_text,
     title_case,
@@ -432,12 +431,7 @@ def stacked_dates(sources) -> DataFrame:
 
 def observed_days(sources, bounds=NANOSECOND_RANGE) -> DataFrame:
     """Distinct non-null dates of the four columns inside ``bounds``."""
-    return (
-        stacked_dates(sources)
-        .select(null_outside("tanggal", bounds).alias("tanggal"))
-        .where(F.col("tanggal").isNotNull())
-        .distinct()
-    )
+    return stacked_dates(sources).where(within("tanggal", *bounds)).select("tanggal").distinct()
 
 
 def _calendar_rows(days: DataFrame) -> DataFrame:

@@ -209,18 +209,21 @@ def class_change_candidates(sources, dims: Dimensions) -> DataFrame:
     rows = rows.join(f, F.col("frs_id") == F.col("__f_id"), "left")
     rows = rows.join(_student_keys(dims.student), F.col("nrp") == F.col("__s_nrp"), "left")
     rows = lookup_calendar(rows, dims.calendar, "tanggal", "waktu_id")
-    status = dims.change_status.select(
-        "status_perubahan_kelas_id", F.upper(strip_text("status")).alias("__status")
+    # Every status row whose cleaned label equals an action's multiplies that action's row.
+    # The labels are few, so the multiplicity and the lowest status key per label are joined
+    # after grouping instead of multiplying the action rows before it.
+    labels = dims.change_status.groupBy(F.upper(strip_text("status")).alias("__label")).agg(
+        F.count(F.lit(1)).alias("__m"), F.min("status_perubahan_kelas_id").alias("__sid")
+    )
+    weight = dict(
+        labels.where(F.col("__label").isin("ADD", "DROP")).select("__label", "__m").collect()
     )
-    rows = rows.join(status, F.col("__action") == F.col("__status"), "left")
     first = F.min(
         F.struct(
             F.col("tanggal").isNull(),
             F.col("tanggal"),
             F.col("__action").isNull(),
-            F.col("__action"),
-            F.col("status_perubahan_kelas_id").isNull(),
-            F.col("status_perubahan_kelas_id"),
+            F.col("__action").alias("action"),
             F.col("waktu_id").alias("waktu_id"),
         )
     )
@@ -230,6 +233,9 @@ def class_change_candidates(sources, dims: Dimensions) -> DataFrame:
         F.max("sks").alias("__sks"),
         first.alias("__first"),
     )
+    grouped = grouped.join(labels, F.col("__first.action") == F.col("__label"), "left")
+    adds = F.col("__adds") * F.lit(max(weight.get("ADD", 1), 1))
+    drops = F.col("__drops") * F.lit(max(weight.get("DROP", 1), 1))
     complete = (
         F.col("mahasiswa_id").isNotNull()
         & F.col("mata_kuliah_id").isNotNull()
@@ -238,11 +244,11 @@ def class_change_candidates(sources, dims: Dimensions) -> DataFrame:
     return grouped.select(
         "mata_kuliah_id",
         "mahasiswa_id",
-        F.col("__first.status_perubahan_kelas_id").alias("status_perubahan_kelas_id"),
+        F.col("__sid").alias("status_perubahan_kelas_id"),
         F.col("__first.waktu_id").alias("waktu_id"),
-        F.when(complete, F.col("__drops")).otherwise(0).cast("bigint").alias("jumlah_drop"),
-        F.when(complete, F.col("__adds")).otherwise(0).cast("bigint").alias("jumlah_add"),
-        F.when(complete, F.coalesce(F.col("__sks"), F.lit(0)) * F.col("__adds"))
+        F.when(complete, drops).otherwise(0).cast("bigint").alias("jumlah_drop"),
+        F.when(complete, adds).otherwise(0).cast("bigint").alias("jumlah_add"),
+        F.when(complete, F.coalesce(F.col("__sks"), F.lit(0)) * adds)
         .otherwise(0)
         .cast("bigint")
         .alias("sks_setelah_perubahan"),
@@ -283,14 +289,23 @@ def add_credits_by_form(sources, dim_course: DataFrame) -> DataFrame:
     return rows.groupBy("frs_id").agg(F.sum("sks").cast("bigint").alias("jumlah_sks"))
 
 
-def approval_candidates(sources, dims: Dimensions, logs: DataFrame | None = None) -> DataFrame:
-    """Approval fact rows without keys, from the latest of ``logs`` (all logs by default)."""
+def approval_candidates(
+    sources, dims: Dimensions, logs: DataFrame | None = None, student_key: bool = True
+) -> DataFrame:
+    """Approval fact rows without keys, from the latest of ``logs`` (all logs by default).
+
+    With ``student_key=False`` the student lookup is skipped and mahasiswa_id is NULL, for
+    reports that only count rows.
+    """
     latest = latest_log_per_form(sources["log_frs"] if logs is None else logs).select(
         F.col("frs_id").alias("__l_frs"), "status", F.col("tanggal").alias("__l_time")
     )
     forms = sources["frs"].select(F.col("id").alias("__f_id"), "nrp")
     rows = forms.join(latest, F.col("__f_id") == F.col("__l_frs"), "inner")
-    rows = rows.join(_student_keys(dims.student), F.col("nrp") == F.col("__s_nrp"), "left")
+    if student_key:
+        rows = rows.join(_student_keys(dims.student), F.col("nrp") == F.col("__s_nrp"), "left")
+    else:
+        rows = rows.withColumn("mahasiswa_id", F.lit(None).cast("bigint"))
     advisors = sources["mahasiswa"].select(F.col("nrp").alias("__m_nrp"), "dosen_wali_id")
     rows = rows.join(advisors, F.col("nrp") == F.col("__m_nrp"), "left")
     rows = lookup_calendar(rows, dims.calendar, "__l_time", "waktu_persetujuan_id")

@@ -40,7 +40,7 @@ def _adds(detail: DataFrame) -> DataFrame:
 
 def approvals_by_semester(sources, dims: Dimensions) -> DataFrame:
     """Forms, approved forms and their added credits per calendar year and half-year."""
-    fact = approval_candidates(sources, dims)
+    fact = approval_candidates(sources, dims, student_key=False)
     cal = dims.calendar.select("waktu_id", "tahun", "semester_akademik")
     rows = fact.join(F.broadcast(cal), F.col("waktu_persetujuan_id") == F.col("waktu_id"))
     approved = F.col("is_frs_disetujui") == 1
@@ -85,7 +85,7 @@ def drop_rate_by_course(sources, dims: Dimensions) -> DataFrame:
 
 def advisor_approval_rates(sources, dims: Dimensions) -> DataFrame:
     """Forms and approval rate per source advisor id, with the advisor's raw name."""
-    fact = approval_candidates(sources, dims)
+    fact = approval_candidates(sources, dims, student_key=False)
     per = fact.groupBy("dosen_wali_id").agg(
         F.count(F.lit(1)).alias("forms"),
         F.count_if(F.col("is_frs_disetujui") == 1).alias("approved"),

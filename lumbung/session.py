@@ -14,6 +14,9 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # Checkpointed rows (the sorted input of key numbering) are written with Kryo, compressed.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.checkpoint.compress": "true",
 }
 
 

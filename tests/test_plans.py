@@ -37,8 +37,6 @@ def test_projection_is_pruned_at_the_scan(spark, sf0001):
     assert "ReadSchema: struct<kelas_id:bigint,action:string,tanggal:date>" in plan
 
 
-def test_only_the_per_partition_counts_meet_in_one_task(spark, sf0001):
+def test_numbering_rows_needs_no_single_task_window(spark, sf0001):
     plan = _plan(jobs.consecutive_action_keys(spark, sf0001))
-    windows = [line for line in plan.splitlines() if "Window [" in line]
-    # The single ordered window runs over one row per partition (the counts), not over rows.
-    assert windows and all("sum(__n" in line for line in windows)
+    assert "Window [" not in plan and "SinglePartition" not in plan
