@@ -397,3 +397,16 @@ def action_status_lookup(spark, source_dir) -> DataFrame:
     return d.join(status, F.upper(strip_text("action")) == F.col("__label"), "left").select(
         "frs_id", "kelas_id", "action", "tanggal", "status_perubahan_kelas_id"
     )
+
+
+def fact_key_coverage(spark, source_dir) -> DataFrame:
+    """Unknown-member and dangling surrogate keys of each fact of a fresh build."""
+    s = _sources(spark, source_dir)
+    dims = dimensions(s)
+    facts = {
+        "fact_pengambilan_kelas": FA.enrollment_candidates(s, dims),
+        "fact_perubahan_kelas": FA.class_change_candidates(s, dims),
+        "fact_persetujuan_frs": FA.approval_candidates(s, dims),
+        "fact_pembatalan_frs": FA.cancellation_candidates(s, dims),
+    }
+    return R.fact_key_coverage(facts, dims)

@@ -442,3 +442,44 @@ BUILD_WAREHOUSE = " union all ".join(
         ("fact_pembatalan_frs", FACT_PEMBATALAN_FRS),
     )
 )
+
+
+def _coverage(table: str, fact_sql: str, column: str, dim_sql: str, dim_key: str) -> str:
+    return f"""
+select '{table}' as fact_table, '{column}' as key_column, count(*)::bigint as rows,
+       count(*) filter (where f.{column} is null)::bigint as null_keys,
+       count(*) filter (where f.{column} is not null
+                        and f.{column} not in (select {dim_key} from ({dim_sql})))::bigint as dangling_keys
+from ({fact_sql}) f"""
+
+
+_DIMS = {
+    "student": (DIM_MAHASISWA, "mahasiswa_id"),
+    "course": (DIM_MATA_KULIAH, "mata_kuliah_id"),
+    "calendar": (DIM_WAKTU, "waktu_id"),
+    "change_status": (DIM_STATUS_PERUBAHAN_KELAS, "status_perubahan_kelas_id"),
+}
+_FACT_SQL = {
+    "fact_pengambilan_kelas": FACT_PENGAMBILAN_KELAS,
+    "fact_perubahan_kelas": FACT_PERUBAHAN_KELAS,
+    "fact_persetujuan_frs": FACT_PERSETUJUAN_FRS,
+    "fact_pembatalan_frs": FACT_PEMBATALAN_FRS,
+}
+_FACT_KEYS = (
+    ("fact_pengambilan_kelas", "mahasiswa_id", "student"),
+    ("fact_pengambilan_kelas", "mata_kuliah_id", "course"),
+    ("fact_pengambilan_kelas", "waktu_id", "calendar"),
+    ("fact_perubahan_kelas", "mata_kuliah_id", "course"),
+    ("fact_perubahan_kelas", "mahasiswa_id", "student"),
+    ("fact_perubahan_kelas", "status_perubahan_kelas_id", "change_status"),
+    ("fact_perubahan_kelas", "waktu_id", "calendar"),
+    ("fact_persetujuan_frs", "mahasiswa_id", "student"),
+    ("fact_persetujuan_frs", "waktu_persetujuan_id", "calendar"),
+    ("fact_pembatalan_frs", "mahasiswa_id", "student"),
+    ("fact_pembatalan_frs", "waktu_pengajuan_id", "calendar"),
+    ("fact_pembatalan_frs", "waktu_verifikasi_id", "calendar"),
+)
+
+FACT_KEY_COVERAGE = " union all ".join(
+    _coverage(t, _FACT_SQL[t], c, *_DIMS[d]) for t, c, d in _FACT_KEYS
+)

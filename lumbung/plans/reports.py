@@ -449,3 +449,61 @@ def approx_distinct_students_per_course(sources, rsd: float = 0.01) -> DataFrame
     return rows.groupBy("kode_mata_kuliah", "semester").agg(
         F.approx_count_distinct("nrp", rsd).cast("double").alias("students_estimate")
     )
+
+
+# Surrogate-key columns of each fact and the dimension attribute holding their keys.
+FACT_KEY_COLUMNS = {
+    "fact_pengambilan_kelas": (("mahasiswa_id", "student"), ("mata_kuliah_id", "course"), ("waktu_id", "calendar")),
+    "fact_perubahan_kelas": (
+        ("mata_kuliah_id", "course"),
+        ("mahasiswa_id", "student"),
+        ("status_perubahan_kelas_id", "change_status"),
+        ("waktu_id", "calendar"),
+    ),
+    "fact_persetujuan_frs": (("mahasiswa_id", "student"), ("waktu_persetujuan_id", "calendar")),
+    "fact_pembatalan_frs": (
+        ("mahasiswa_id", "student"),
+        ("waktu_pengajuan_id", "calendar"),
+        ("waktu_verifikasi_id", "calendar"),
+    ),
+}
+_DIM_KEY = {
+    "student": "mahasiswa_id",
+    "course": "mata_kuliah_id",
+    "calendar": "waktu_id",
+    "change_status": "status_perubahan_kelas_id",
+}
+
+
+def fact_key_coverage(facts: dict[str, DataFrame], dims) -> DataFrame:
+    """Per fact and key column: rows, NULL keys, and non-NULL keys with no dimension row.
+
+    Each fact is scanned once: every key column gets a hit flag from a join to the distinct
+    keys of its dimension, and one aggregation counts all columns.
+    """
+    out = None
+    for table, columns in FACT_KEY_COLUMNS.items():
+        rows = facts[table].select(*[F.col(c).alias(f"__k{i}") for i, (c, _) in enumerate(columns)])
+        for i, (_, dim) in enumerate(columns):
+            keys = getattr(dims, dim).select(F.col(_DIM_KEY[dim]).alias(f"__d{i}"), F.lit(1).alias(f"__hit{i}")).distinct()
+            rows = rows.join(keys, F.col(f"__k{i}") == F.col(f"__d{i}"), "left")
+        aggs = [F.count(F.lit(1)).alias("__rows")]
+        for i, _ in enumerate(columns):
+            aggs.append(F.count_if(F.col(f"__k{i}").isNull()).alias(f"__null{i}"))
+            aggs.append(F.count_if(F.col(f"__k{i}").isNotNull() & F.col(f"__hit{i}").isNull()).alias(f"__dangling{i}"))
+        counts = rows.agg(*aggs)
+        cells = F.array(
+            *[
+                F.struct(
+                    F.lit(table).alias("fact_table"),
+                    F.lit(c).alias("key_column"),
+                    F.col("__rows").alias("rows"),
+                    F.col(f"__null{i}").alias("null_keys"),
+                    F.col(f"__dangling{i}").alias("dangling_keys"),
+                )
+                for i, (c, _) in enumerate(columns)
+            ]
+        )
+        part = counts.select(F.inline(cells))
+        out = part if out is None else out.unionByName(part)
+    return out

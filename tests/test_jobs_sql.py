@@ -65,6 +65,7 @@ CASES = [
     (jobs.valid_student_emails, report_sql.VALID_STUDENT_EMAILS),
     (jobs.approval_flag_per_log, report_sql.APPROVAL_FLAG_PER_LOG),
     (jobs.action_status_lookup, report_sql.ACTION_STATUS_LOOKUP),
+    (jobs.fact_key_coverage, report_sql.FACT_KEY_COVERAGE),
 ]
 
 
