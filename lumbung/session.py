@@ -17,6 +17,10 @@ RECOMMENDED_CONF = {
     # Checkpointed rows (the sorted input of key numbering) are written with Kryo, compressed.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.checkpoint.compress": "true",
+    # Streaming state (one row per form, or per section and day) lives in RocksDB, off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

@@ -23,7 +23,7 @@ from pyspark.sql.types import (
 )
 
 from lumbung.functions import flag_equals
-from lumbung.streaming.sink import read_batches, read_upserts, write_batch
+from lumbung.streaming.sink import compact, read_sums, read_upserts, write_batch
 
 FORM_STATUS_SCHEMA = StructType(
     [
@@ -70,16 +70,30 @@ def _days_folder(output: str) -> str:
 
 
 def start_form_status(
-    logs: DataFrame, output: str, checkpoint_location: str, available_now: bool = True, with_days: bool = True
+    logs: DataFrame,
+    output: str,
+    checkpoint_location: str,
+    available_now: bool = True,
+    with_days: bool = True,
+    compact_every: int = 10,
 ) -> StreamingQuery:
-    """Start the streaming job writing form statuses (and daily deltas) under ``output``."""
+    """Start the streaming job writing form statuses (and daily deltas) under ``output``.
+
+    Both outputs are compacted every ``compact_every`` micro-batches.
+    """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # Written first and read back, so the batch is computed once.
         write_batch(batch, batch_id, _forms_folder(output))
-        if not with_days:
-            return
+        if with_days:
+            _write_day_deltas(spark, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compact(spark, _forms_folder(output), FORM_STATUS_SCHEMA, ["frs_id"], batch_id, "latest")
+            if with_days:
+                compact(spark, _days_folder(output), DAY_DELTA_SCHEMA, ["tanggal"], batch_id, "sum")
+
+    def _write_day_deltas(spark: SparkSession, batch_id: int) -> None:
         current = spark.read.schema(FORM_STATUS_SCHEMA).parquet(
             f"{_forms_folder(output)}/batch_id={int(batch_id)}"
         )
@@ -119,8 +133,5 @@ def read_form_status(spark: SparkSession, output: str) -> DataFrame:
 
 def read_daily_approvals(spark: SparkSession, output: str) -> DataFrame:
     """Forms whose latest log falls on each day, and how many are approved."""
-    deltas = read_batches(spark, _days_folder(output), DAY_DELTA_SCHEMA)
-    totals = deltas.groupBy("tanggal").agg(
-        F.sum("forms").cast("bigint").alias("forms"), F.sum("approved").cast("bigint").alias("approved")
-    )
+    totals = read_sums(spark, _days_folder(output), DAY_DELTA_SCHEMA, ["tanggal"])
     return totals.where(F.col("forms") > 0)

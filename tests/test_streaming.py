@@ -1,6 +1,8 @@
 import datetime as dt
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from lumbung.plans.facts import latest_log_per_form
@@ -28,14 +30,16 @@ def _stream(spark, folder, schema):
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
 
 
-def test_form_status_stream_equals_the_batch_answer_across_a_restart(spark):
+@pytest.mark.parametrize("compact_every", [1, 10])
+def test_form_status_stream_equals_the_batch_answer_across_a_restart(spark, compact_every):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     schema = SOURCE_SCHEMAS["log_frs"]
     landing, out, state = f"{work}/in", f"{work}/out", f"{work}/state"
     _land(spark, EARLY, landing, schema)
-    start_form_status(_stream(spark, landing, schema), out, state).awaitTermination()
-    _land(spark, LATE, landing, schema)
-    start_form_status(_stream(spark, landing, schema), out, state).awaitTermination()
+    start_form_status(_stream(spark, landing, schema), out, state, compact_every=compact_every).awaitTermination()
+    _land(spark, LATE[:2], landing, schema)
+    _land(spark, LATE[2:], landing, schema)
+    start_form_status(_stream(spark, landing, schema), out, state, compact_every=compact_every).awaitTermination()
     everything = spark.createDataFrame(EARLY + LATE, schema)
     expected = latest_log_per_form(everything).withColumn(
         "is_disetujui", F.when(F.upper("status") == "DISETUJUI", 1).otherwise(0)
@@ -47,15 +51,17 @@ def test_form_status_stream_equals_the_batch_answer_across_a_restart(spark):
     assert_same_rows(read_daily_approvals(spark, out).collect(), daily.collect())
 
 
-def test_section_counts_stream_counts_very_late_rows(spark):
+@pytest.mark.parametrize("compact_every", [2, 10])
+def test_section_counts_stream_counts_very_late_rows(spark, compact_every):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     schema = SOURCE_SCHEMAS["detail_frs"]
     first = [(1, 7, "ADD", dt.date(2024, 1, 1)), (2, 7, "add ", dt.date(2024, 1, 1)), (3, None, "DROP", None)]
     second = [(4, 7, " Drop", dt.date(2024, 1, 1)), (5, 7, "ADD", dt.date(2022, 1, 1)), (6, None, None, None)]
     landing, out, state = f"{work}/in", f"{work}/out", f"{work}/state"
     _land(spark, first, landing, schema)
-    start_section_action_counts(_stream(spark, landing, schema), out, state).awaitTermination()
-    _land(spark, second, landing, schema)
-    start_section_action_counts(_stream(spark, landing, schema), out, state).awaitTermination()
+    start_section_action_counts(_stream(spark, landing, schema), out, state, compact_every=compact_every).awaitTermination()
+    _land(spark, second[:1], landing, schema)
+    _land(spark, second[1:], landing, schema)
+    start_section_action_counts(_stream(spark, landing, schema), out, state, compact_every=compact_every).awaitTermination()
     expected = section_daily_actions(spark.createDataFrame(first + second, schema))
     assert_same_rows(read_section_action_counts(spark, out).collect(), expected.collect())
