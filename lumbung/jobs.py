@@ -51,10 +51,10 @@ def _sources(spark: SparkSession, source_dir: str):
 
 
 class SnapshotDimensions:
-    """The dimensions of one source snapshot, each built on first use and checkpointed.
+    """The dimensions of one source snapshot, each built on first use.
 
-    A fact looks a dimension up several times and several facts share it; the checkpoint
-    computes each dimension once and cuts its lineage from the source scans.
+    Keyed dimensions already read from the checkpoint their numbering wrote, so using them
+    again costs a projection; the calendar, derived from four scans, is checkpointed too.
     """
 
     def __init__(self, sources, as_of: dt.date = COURSE_AS_OF):
@@ -64,12 +64,12 @@ class SnapshotDimensions:
     @cached_property
     def student(self) -> DataFrame:
         s = self._sources
-        return D.load_dim_student(s["mahasiswa"], s["jurusan"], s["dosen_wali"]).checkpoint()
+        return D.load_dim_student(s["mahasiswa"], s["jurusan"], s["dosen_wali"])
 
     @cached_property
     def course(self) -> DataFrame:
         s = self._sources
-        return D.load_dim_course(s["mata_kuliah"], s["kelas"], self._as_of).checkpoint()
+        return D.load_dim_course(s["mata_kuliah"], s["kelas"], self._as_of)
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -77,7 +77,7 @@ class SnapshotDimensions:
 
     @cached_property
     def change_status(self) -> DataFrame:
-        return D.load_dim_change_status(self._sources["detail_frs"]).checkpoint()
+        return D.load_dim_change_status(self._sources["detail_frs"])
 
 
 def dimensions(sources, as_of: dt.date = COURSE_AS_OF) -> SnapshotDimensions:
