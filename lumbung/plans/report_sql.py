@@ -23,6 +23,7 @@ from lumbung.plans.sql import (
     LATEST_LOG,
 )
 from lumbung.plans.sql_text import capitalize, compact, email, label, punctuate, strip, title
+from lumbung.sources.schemas import SOURCE_SCHEMAS
 
 ENROLLMENT_CREDITS_BY_DEPARTMENT_SEMESTER = f"""
 with {DIMENSION_CTES}, fact as ({FACT_PENGAMBILAN_KELAS})
@@ -483,3 +484,19 @@ _FACT_KEYS = (
 FACT_KEY_COVERAGE = " union all ".join(
     _coverage(t, _FACT_SQL[t], c, *_DIMS[d]) for t, c, d in _FACT_KEYS
 )
+
+
+def _profile(table: str, schema) -> str:
+    cols = ", ".join(f.name for f in schema.fields)
+    return " union all ".join(
+        f"""select '{table}' as table_name, '{f.name}' as column_name,
+       '{f.dataType.simpleString()}' as data_type, count(*)::bigint as row_count,
+       (count(*) - count({f.name}))::bigint as null_count,
+       count(distinct {f.name})::bigint as distinct_count,
+       (count(*) - (select count(*) from (select distinct {cols} from {table})))::bigint as duplicate_rows
+from {table}"""
+        for f in schema.fields
+    )
+
+
+VALIDATE_SOURCE_TABLES = " union all ".join(_profile(t, s) for t, s in SOURCE_SCHEMAS.items())

@@ -66,6 +66,7 @@ CASES = [
     (jobs.approval_flag_per_log, report_sql.APPROVAL_FLAG_PER_LOG),
     (jobs.action_status_lookup, report_sql.ACTION_STATUS_LOOKUP),
     (jobs.fact_key_coverage, report_sql.FACT_KEY_COVERAGE),
+    (jobs.validate_source_tables, report_sql.VALIDATE_SOURCE_TABLES),
 ]
 
 
