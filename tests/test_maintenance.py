@@ -1,3 +1,8 @@
+"""Dimension maintenance rules on small hand-built tables.
+
+The names, e-mail addresses and course codes in these tests are made up for them.
+"""
+
 import datetime as dt
 
 from pyspark.sql import functions as F

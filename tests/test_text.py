@@ -1,3 +1,8 @@
+"""Cleaning rules on hand-picked values.
+
+The names and e-mail addresses in these tests are made up for them.
+"""
+
 from pyspark.sql import functions as F
 
 from lumbung.functions import (
