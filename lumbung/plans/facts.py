@@ -329,12 +329,17 @@ def latest_log_per_form(log_frs: DataFrame) -> DataFrame:
 
 
 def add_credits_by_form(sources, dim_course: DataFrame) -> DataFrame:
-    """(frs_id, jumlah_sks): credits of exact 'ADD' actions over every course row of the code."""
+    """(frs_id, jumlah_sks): credits of exact 'ADD' actions over every course row of the code.
+
+    The course rows are summed per code first, so an action joins one row per code instead of
+    one per section and version of the course.
+    """
     d = sources["detail_frs"].where(F.col("action") == "ADD").select("frs_id", "kelas_id")
     k = sources["kelas"].select(F.col("id").alias("__k_id"), F.col("kode_mata_kuliah").alias("__k_kode"))
+    per_code = _course_by_code(dim_course).groupBy("__c_kode").agg(F.sum("sks").alias("__code_sks"))
     rows = d.join(k, F.col("kelas_id") == F.col("__k_id"), "inner")
-    rows = rows.join(_course_by_code(dim_course), F.col("__k_kode") == F.col("__c_kode"), "inner")
-    return rows.groupBy("frs_id").agg(F.sum("sks").cast("bigint").alias("jumlah_sks"))
+    rows = rows.join(per_code, F.col("__k_kode") == F.col("__c_kode"), "inner")
+    return rows.groupBy("frs_id").agg(F.sum("__code_sks").cast("bigint").alias("jumlah_sks"))
 
 
 def approval_candidates(
