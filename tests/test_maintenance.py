@@ -5,7 +5,6 @@ The names, e-mail addresses and course codes in these tests are made up for them
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from lumbung.operators.lookups import anti_join_null_safe
 from lumbung.operators.scd import delete_by_key, update_by_key
