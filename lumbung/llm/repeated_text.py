@@ -33,8 +33,8 @@ from lumbung.operators.keys import assign_surrogate_keys, nulls_last
 
 LENGTH = 100
 GRAM = 24
-SHARD_BYTES = 1 << 16
-PART_BYTES = 1 << 20
+SHARD_BYTES = 1 << 14
+PART_BYTES = 1 << 17
 WIDER = (LENGTH - GRAM) // 2  # a string has so many bytes on one side of its anchor at least
 
 # A stretch's place packs its start, its number of strings, its anchor's offset and a flag.
@@ -151,18 +151,19 @@ def equal_prefixes(shards: list[np.ndarray], length: int) -> tuple[np.ndarray, n
     """
     orders = [suffix_order(s) for s in shards]
     transform = np.concatenate([s[o - 1] for s, o in zip(shards, orders)])
-    strings = np.concatenate([np.full((s == 0).sum(), i, np.uint16) for i, s in enumerate(shards)])
-    interleave = np.repeat(np.arange(len(shards), dtype=np.uint16), [len(s) for s in shards])
-    group = np.zeros(len(transform), np.int64)
+    number = np.arange(len(shards), dtype=np.min_scalar_type(len(shards)))
+    strings = np.repeat(number, [(s == 0).sum() for s in shards])
+    interleave = np.repeat(number, [len(s) for s in shards])
+    group = np.zeros(len(transform), np.int32)
     before = np.empty_like(transform)
     for _ in range(length):
         before[np.argsort(interleave, kind="stable")] = transform
         moved = np.argsort(before, kind="stable")[len(strings) :]
         symbol, old = before[moved], group[moved]
-        new = np.ones(len(transform), np.int64)
+        new = np.ones(len(transform), bool)
         new[len(strings) + 1 :] = (symbol[1:] != symbol[:-1]) | (old[1:] != old[:-1])
         interleave = np.concatenate([strings, interleave[moved]])
-        group = np.cumsum(new)
+        group = np.cumsum(new, dtype=np.int32)
         if group[-1] == len(group):
             break
     offsets = np.cumsum([0] + [len(s) for s in shards[:-1]])
@@ -175,7 +176,8 @@ def repeated_starts(docs: np.ndarray, starts: np.ndarray, strings: list[bytes])
     """Document and start of each run of ``LENGTH`` bytes that the strings also hold earlier."""
     shards = []
     for i, j in slices(strings, SHARD_BYTES):
-        data = np.frombuffer(b"\0".join(strings[i:j]) + b"\0", np.uint8).astype(np.uint16) + np.uint16(1)
+        # No byte of UTF-8 is 255, so one more fits.
+        data = np.frombuffer(b"\0".join(strings[i:j]) + b"\0", np.uint8) + np.uint8(1)
         data[np.cumsum([len(x) + 1 for x in strings[i:j]]) - 1] = 0
         shards.append(data)
     places, group = equal_prefixes(shards, LENGTH)
