@@ -3,8 +3,9 @@
 Equal texts are one text from the start. Texts that share a key are candidates. Comparing all
 candidates with each other would square the size of a group, so each key's texts are first
 compared with one pivot; a group of near copies is then a star of links. Texts that share a key
-and are still in different groups are compared with other pivots, and at last with each other,
-so no link between two groups is missed. Groups are the connected components of the links.
+and are still in different groups are compared with other pivots, and at last with each other
+where a key has few texts. In a crowded key, two texts that are like each other but like none of
+the pivots can stay apart. Groups are the connected components of the links.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from lumbung.llm.shingles import encoded, mix
 from lumbung.llm.storage import saved
 
 PIVOT_ROUNDS = 3
+PAIRWISE = 32  # texts of a key up to which all of them are compared with each other
 Similarity = Callable[[bytes, bytes], float]
 
 
@@ -97,8 +99,13 @@ def linked_groups(
         keys.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands")), "texts"
     )
     entries = nodes.select("node", F.explode("bands").alias("key"))
-    pivots = entries.groupBy("key").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    shared = saved(entries.join(pivots.select("key", "pivot"), "key"), "shared-keys")
+    sizes = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = saved(entries.join(sizes, "key"), "shared-keys")
+    # The pivot is the text whose keys the most texts share: the original rather than a copy.
+    ranks = shared.groupBy("node").agg(F.sum("n").alias("rank"))
+    shared = saved(shared.join(ranks, "node").select("key", "node", "rank"), "shared-keys")
+    top = F.max(F.struct("rank", F.col("node").alias("pivot"))).alias("top")
+    pivots = shared.groupBy("key").agg(top).select("key", "top.pivot")
 
     # One row with each text that has a candidate.
     wanted = shared.select("node").distinct().join(nodes.select("node", "doc_id"), "node")
@@ -107,7 +114,9 @@ def linked_groups(
     texts = own.join(wanted, same, "left_semi").select("node", "text").dropDuplicates(["node"])
     texts = saved(texts, "candidates")
 
-    pairs = shared.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+    pairs = shared.join(pivots, "key").where("node != pivot")
+    pairs = pairs.select(F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b"))
+    pairs = saved(pairs.distinct(), "pairs")
     links = saved(_verified(pairs, texts, similarity, least), "links")
     tested, roots = pairs, components(links)
     for turn in range(1, PIVOT_ROUNDS + 1):
@@ -116,15 +125,17 @@ def linked_groups(
         split = placed.groupBy("key").agg(
             F.min("root").alias("low"),
             F.max("root").alias("high"),
+            F.count("*").alias("n"),
             F.min(F.struct(F.xxhash64(F.lit(turn), "node").alias("h"), "node", "root")).alias("pivot"),
         )
-        split = split.where("low != high").select("key", "pivot")
+        split = split.where("low != high").select("key", "pivot", "n")
         placed = saved(placed.join(split, "key"), "split-keys")
         if turn < PIVOT_ROUNDS:
             pairs = placed.where("root != pivot.root").select(F.col("pivot.node").alias("a"), F.col("node").alias("b"))
         else:
-            left = placed.select("key", F.col("node").alias("a"), F.col("root").alias("root_a"))
-            right = placed.select("key", F.col("node").alias("b"), "root")
+            few = placed.where(F.col("n") <= PAIRWISE)
+            left = few.select("key", F.col("node").alias("a"), F.col("root").alias("root_a"))
+            right = few.select("key", F.col("node").alias("b"), "root")
             pairs = left.join(right, "key").where("root_a < root").select("a", "b")
         ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         pairs = saved(ordered.distinct().join(tested, ["a", "b"], "left_anti"), "pairs")
