@@ -32,6 +32,7 @@ VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 SEGMENT_TOKENS = 1 << 19
 BLOCK_BYTES = 64
+WORDS = 1_000_000  # distinct words a task remembers
 
 SEGMENTS = (
     "part int, segment int, part_start long, doc_ids array<bigint>, ends array<bigint>,"
@@ -97,6 +98,9 @@ class Encoder:
     """
 
     CUT = re.compile(r"(?<=\S) (?=\S)")
+    RARE_SPACES = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+    RUNS = ("  ", " \n", "\n ", " \t", "\t ", " \r", "\r ")
+    MARKS = ".,;:!?"
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -104,16 +108,35 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.encode_special_tokens = True
-        self.words = Memo(self.encode_part)
+        self.model = self.tokenizer.model
+        # The letters that byte-level vocabularies write for bytes: printable ones for
+        # themselves, the others from U+0100 on.
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in printable]
+        self.letters = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+        self.words = Memo(self.encode_part, WORDS)
 
     def encode_part(self, part: str) -> list[int]:
+        """Ids of a word, with the space before it if there is one.
+
+        The split pattern keeps letters together and cuts them from marks that follow, so a
+        plain word goes straight to the vocabulary's model.
+        """
+        if part.removeprefix(" ").isalpha():
+            written = part.encode().decode("latin-1").translate(self.letters)
+            return [t.id for t in self.model.tokenize(written)]
+        word = part.rstrip(self.MARKS)
+        if word != part and word.removeprefix(" ").isalpha():
+            return self.words[word] + self.words[part[len(word) :]]
         return self.tokenizer.encode(part, add_special_tokens=False).ids
 
     def __call__(self, text: str) -> Iterable[int]:
         """Ids of one text."""
         if not text:
             return ()
-        first, *parts = self.CUT.split(text)
+        awkward = text[0] == " " or text[-1] == " " or any(r in text for r in self.RUNS)
+        cut = self.CUT.split if awkward or self.RARE_SPACES.search(text) else lambda t: t.split(" ")
+        first, *parts = cut(text)
         lookup = self.words.__getitem__
         return chain(lookup(first), chain.from_iterable([lookup(f" {p}") for p in parts]))
 
