@@ -52,7 +52,7 @@ def collapse_whitespace(col) -> Column:
 def capitalize_first(col) -> Column:
     """First character upper case, the rest lower case."""
     c = as_col(col)
-    return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substring(c, 2, 1 << 30)))
+    return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substr(c, F.lit(2))))
 
 
 def title_case(col) -> Column:

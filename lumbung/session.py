@@ -38,7 +38,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and run state.
 
     It is ``spark.checkpoint.dir`` when the session names one; otherwise a ``checkpoints``
-    folder under ``spark.sql.warehouse.dir``, the session's shared table location.
+    folder under ``spark.sql.warehouse.dir``, if the session runs on one machine. On a cluster
+    that location may be local to each machine, so the setting is required there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -47,6 +48,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None
     )
+    if not configured and not sc.master.startswith("local["):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints"
     sc.setCheckpointDir(configured)
