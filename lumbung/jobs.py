@@ -290,6 +290,10 @@ def add_credits_per_form(spark, source_dir) -> DataFrame:
     return R.add_credits_per_form(_sources(spark, source_dir))
 
 
+def student_semester_credits(spark, source_dir) -> DataFrame:
+    return R.student_semester_credits(_sources(spark, source_dir))
+
+
 def add_drop_counts(spark, source_dir) -> DataFrame:
     return R.add_drop_counts(_sources(spark, source_dir))
 

@@ -507,3 +507,28 @@ def fact_key_coverage(facts: dict[str, DataFrame], dims) -> DataFrame:
         part = counts.select(F.inline(cells))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def student_semester_credits(sources) -> DataFrame:
+    """Per student and semester of the forms: credits added and add actions, each add once.
+
+    Adds are counted per (form, section) first. A code with several course rows has the greatest
+    of their credits; an add without section, course or credits brings none.
+    """
+    adds = _adds(sources["detail_frs"]).groupBy("frs_id", "kelas_id").agg(F.count("*").alias("__n"))
+    courses = sources["mata_kuliah"].groupBy("kode_mata_kuliah").agg(F.max("sks").alias("__sks"))
+    sections = sources["kelas"].join(courses, "kode_mata_kuliah").select(F.col("id").alias("kelas_id"), "__sks")
+    per_form = (
+        adds.join(sections, "kelas_id", "left")
+        .groupBy(F.col("frs_id").alias("id"))
+        .agg(F.sum(F.col("__n") * F.col("__sks")).alias("__credits"), F.sum("__n").alias("__adds"))
+    )
+    forms = sources["frs"].where("nrp is not null").select("id", "nrp", "semester")
+    return (
+        forms.join(per_form, "id", "left")
+        .groupBy("nrp", "semester")
+        .agg(
+            F.coalesce(F.sum("__credits"), F.lit(0)).cast("bigint").alias("jumlah_sks"),
+            F.coalesce(F.sum("__adds"), F.lit(0)).cast("bigint").alias("jumlah_add"),
+        )
+    )
