@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lumbung.llm.batches import with_text_results
 from lumbung.llm.links import band_keys, linked_groups, text_key
-from lumbung.llm.shingles import encoded, shingles, slices
+from lumbung.llm.shingles import counted_runs, encoded, shingles, slices
 
 PERMUTATIONS = 128
 ROWS = 5
@@ -54,12 +54,10 @@ def fingerprint_texts(rows: np.ndarray) -> list[str]:
     return [row.tobytes().hex() for row in (rows >> np.uint32(16)).astype(">u2")]
 
 
-def jaccard(a: bytes, b: bytes) -> float:
-    """Similarity of the sets of runs of two texts; 1 if both have none."""
-    runs, n = shingles([a, b])
-    x, y = np.unique(runs[: n[0]]), np.unique(runs[n[0] :])
-    both = len(np.intersect1d(x, y, assume_unique=True))
-    return both / (len(x) + len(y) - both) if len(x) + len(y) else 1.0
+def equal_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct runs of texts, all of the same weight."""
+    runs, _, n = counted_runs(texts)
+    return runs, np.ones(len(runs)), n
 
 
 def similar_documents(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -76,7 +74,7 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
 
     keyed = docs.select("doc_id", text_key().alias("node"), "text")
     keys = with_text_results(keyed, make, "bands array<bigint>", ("doc_id", "node"))
-    return linked_groups(docs, keys, jaccard, similarity)
+    return linked_groups(docs, keys, equal_runs, similarity)
 
 
 def edited(text: str, following: str) -> str:

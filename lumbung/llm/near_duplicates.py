@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumbung.llm.batches import with_text_results
-from lumbung.llm.links import band_keys, linked_groups, text_key
-from lumbung.llm.shingles import encoded, shingles, slices
+from lumbung.llm.links import WeightedRuns, band_keys, linked_groups, text_key
+from lumbung.llm.shingles import counted_runs, encoded, slices
 
 SIMILARITY = 0.8
 ROWS, BANDS = 4, 12
@@ -39,18 +39,6 @@ _FACTORS = _random.integers(0, 1 << 31, ROWS * BANDS, np.uint32) * np.uint32(2)
 _SHIFTS = _random.integers(0, 1 << 32, ROWS * BANDS, np.uint32)
 
 
-def counted_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct runs of each text in ascending order, their counts, and how many each text has."""
-    runs, n = shingles(texts)
-    owner = np.repeat(np.arange(len(texts)), n)
-    order = np.lexsort((runs, owner))
-    runs = runs[order]
-    new = np.ones(len(runs), bool)
-    new[1:] = (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1])
-    at = np.flatnonzero(new)
-    return runs[at], np.diff(at, append=len(runs)), np.bincount(owner[at], minlength=len(texts))
-
-
 def _cells(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     mask = np.uint64((1 << WIDTH_BITS) - 1)
     return (runs & mask).astype(np.int64), (runs >> np.uint64(64 - WIDTH_BITS)).astype(np.int64)
@@ -122,17 +110,14 @@ def sampled(texts: list[bytes], frequencies: Frequencies) -> np.ndarray:
     return out
 
 
-def weighted_jaccard(frequencies: Frequencies):
-    """The similarity of two texts under these weights; texts without words are unlike all."""
+def weighted_runs(frequencies: Frequencies) -> WeightedRuns:
+    """Runs of texts, each weighted by its count times its inverse document frequency."""
 
-    def similarity(a: bytes, b: bytes) -> float:
-        runs, counts, n = counted_runs([a, b])
-        weights = counts * frequencies(runs)
-        _, i, j = np.intersect1d(runs[: n[0]], runs[n[0] :], assume_unique=True, return_indices=True)
-        both = float(np.minimum(weights[: n[0]][i], weights[n[0] :][j]).sum())
-        return both / (float(weights.sum()) - both) if len(runs) else 0.0
+    def weighted(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        runs, counts, n = counted_runs(texts)
+        return runs, counts * frequencies(runs), n
 
-    return similarity
+    return weighted
 
 
 def near_duplicate_classes(
@@ -156,7 +141,7 @@ def near_duplicate_classes(
 
     keyed = docs.select("doc_id", text_key(text).alias("node"), text)
     keys = with_text_results(keyed, make, "bands array<bigint>", ("doc_id", "node"), text)
-    return linked_groups(docs, keys, weighted_jaccard(frequencies), similarity, text)
+    return linked_groups(docs, keys, weighted_runs(frequencies), similarity, text)
 
 
 def without_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -11,7 +11,7 @@ import zlib
 import numpy as np
 import pytest
 
-from lumbung.llm import fingerprints, languages, mixture, near_duplicates, pieces, quality
+from lumbung.llm import fingerprints, languages, links, mixture, near_duplicates, pieces, quality
 from lumbung.llm import repeated_text, sharding, token_files, toxicity
 from lumbung.llm.storage import new_folder
 
@@ -74,6 +74,30 @@ def test_near_copies_share_a_class_and_others_do_not(docs, odd):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block_bytes", [links.BLOCK_BYTES, 20_000])
+def test_no_link_is_lost_in_a_large_group_of_near_copies(spark, monkeypatch, block_bytes):
+    """Copies so far edited that many are similar to a few of the others only."""
+    monkeypatch.setattr(links, "BLOCK_BYTES", block_bytes)
+    draw, base = random.Random(8), prose(20, 300).split()
+    texts = []
+    for i in range(150):
+        words = list(draw.choice(texts).split() if i % 3 and texts else base)
+        for at in draw.sample(range(300), draw.randint(3, 12)):
+            words[at] = f"w{draw.randrange(10**9)}"
+        texts.append(" ".join(words))
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            near = links.similarity(fingerprints.equal_runs, texts[i].encode(), texts[j].encode()) >= 0.8
+            if near and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < len(texts)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in fingerprints.similar_documents(table).collect()}
+    assert [found[i] for i in range(len(texts))] == group
+
+
 def test_fingerprints_of_edited_texts(docs, rows):
     found = {r.doc_id: r for r in fingerprints.edited_likeness(docs).collect()}
     assert len(found) == len(rows)
@@ -83,7 +107,7 @@ def test_fingerprints_of_edited_texts(docs, rows):
         edited = text[: len(text) - third] + following[:third]
         assert found[i].n_chars == len(text)
         assert found[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        exact = fingerprints.jaccard(text.encode(), edited.encode())
+        exact = links.similarity(fingerprints.equal_runs, text.encode(), edited.encode())
         assert abs(found[i].near_edited - exact) < 0.2
     assert found[0].fingerprint == found[1].fingerprint and found[1].near_next == 1.0
     classes = {r.doc_id: r.class_id for r in fingerprints.similar_documents(docs).collect()}
