@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lumbung.llm.shingles import encoded, mix
 from lumbung.llm.storage import saved
 
-PIVOT_ROUNDS = 2
+PIVOT_ROUNDS = 1
 PAIRWISE = 32  # texts of a key up to which they are compared as pairs, beyond it in blocks
 BLOCK_BYTES, ROW_BYTES = 1 << 18, 256
 # Distinct runs of each text in ascending order, their weights, and how many each text has.
