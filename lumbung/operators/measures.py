@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 
 from lumbung.functions import round_half_even
 
-# Grades are summed as integer millionths so that sums are exact; the mean is then the double
-# nearest to the exact mean, which makes the half-even rounding independent of summation order.
-_SCALE = 1_000_000
+# Grades are summed as decimals, which keep the digits of a double and add up exactly; the mean is
+# then the double nearest to the exact mean, so the half-even rounding does not depend on the order
+# of summation. A weighted sum has 38 digits: 28 of the grades' sum, 9 of the weight and a carry.
+_GRADE, _WEIGHT = "decimal(18,15)", "decimal(9,0)"
 
 
 def _grade_sums(grades: DataFrame) -> DataFrame:
     return grades.groupBy(
         F.col("nrp").alias("__g_nrp"), F.col("semester").alias("__g_sem")
     ).agg(
-        F.sum(F.round(F.col("nilai") * F.lit(float(_SCALE))).cast("long")).alias("__g_sum"),
+        F.sum(F.col("nilai").cast(_GRADE)).alias("__g_sum"),
         F.count("nilai").alias("__g_n"),
     )
 
@@ -44,7 +45,7 @@ def prior_gpa_per_student(driving: DataFrame, grades: DataFrame) -> DataFrame:
         sums, (weights["nrp"] == sums["__g_nrp"]) & (sums["__g_sem"] < weights["semester"]), "left"
     )
     per_student = paired.groupBy("nrp").agg(
-        F.sum(F.col("__w") * F.col("__g_sum")).alias("__s"),
+        F.sum(F.col("__w").cast(_WEIGHT) * F.col("__g_sum")).alias("__s"),
         F.sum(F.col("__w") * F.col("__g_n")).alias("__n"),
     )
     return per_student.select(
@@ -56,7 +57,7 @@ def prior_gpa_per_student(driving: DataFrame, grades: DataFrame) -> DataFrame:
 
 
 def _mean(total: str, count: str):
-    return F.col(total).cast("double") / (F.col(count) * F.lit(_SCALE)).cast("double")
+    return (F.col(total) / F.col(count)).cast("double")
 
 
 def prior_gpa_per_semester(driving: DataFrame, grades: DataFrame) -> DataFrame:

@@ -193,30 +193,13 @@ def enrollment_unmatched_dates(sources, dims: Dimensions) -> DataFrame:
 # ---------------------------------------------------------------- class change
 
 
-# Distinct action spellings up to which the first action of a group is found by a hash
-# aggregation over a packed numeric key; beyond it a sort-based struct minimum is used.
-ACTION_RANK_LIMIT = 100_000
-_DAY_OFFSET = 1 << 31
-_NO_DAY = (1 << 31) - 1
-
-
-def _action_ranks(sources) -> dict[str, int] | None:
-    """Code-point rank of every normalized action label, or None when there are too many."""
-    raw = sources["detail_frs"].select("action").where(F.col("action").isNotNull()).distinct()
-    if raw.limit(ACTION_RANK_LIMIT + 1).count() > ACTION_RANK_LIMIT:
-        return None
-    labels = {r[0] for r in raw.select(normalized_action("action")).collect()}
-    return {label: i for i, label in enumerate(sorted(labels))}
-
-
 def class_change_candidates(sources, dims: Dimensions) -> DataFrame:
     """Class-change fact rows without keys: one per (student, course version, semester).
 
     Every join's fan-out is kept and counted, including the status labels that several raw
     spellings produced. Groups with a NULL in the triple keep one row with zero measures.
-    The first row of a group (lowest date, then action) is found by a hash aggregation of a
-    packed (day, action rank) number, and its calendar and status keys are looked up after
-    grouping, so the action rows are neither sorted nor multiplied by status spellings.
+    The calendar and status keys of a group's first row (lowest date, then action) are looked up
+    after grouping, so the action rows are not multiplied by status spellings.
     """
     d = sources["detail_frs"].select(
         "frs_id", "kelas_id", "tanggal", normalized_action("action").alias("__action")
@@ -241,45 +224,15 @@ def class_change_candidates(sources, dims: Dimensions) -> DataFrame:
         F.count_if(F.col("__action") == "DROP").alias("__drops"),
         F.max("sks").alias("__sks"),
     ]
-    ranks = _action_ranks(sources)
-    if ranks is not None:
-        spark = rows.sparkSession
-        width = len(ranks) + 1
-        # At most ACTION_RANK_LIMIT rows, checked above: safe to broadcast.
-        rank_table = spark.createDataFrame(list(ranks.items()), "__rank_label string, __rank long")
-        rows = rows.join(F.broadcast(rank_table), F.col("__action") == F.col("__rank_label"), "left")
-        day = F.coalesce(F.unix_date("tanggal"), F.lit(_NO_DAY)).cast("long") + F.lit(_DAY_OFFSET)
-        packed = day * F.lit(width) + F.coalesce(F.col("__rank"), F.lit(width - 1)).cast("long")
-        grouped = rows.groupBy("mahasiswa_id", "mata_kuliah_id", "semester").agg(
-            *measures, F.min(packed).alias("__first_key")
-        )
-        first_day = (F.col("__first_key") / F.lit(width)).cast("long") - F.lit(_DAY_OFFSET)
-        grouped = grouped.withColumns(
-            {
-                "__first_tanggal": F.when(
-                    first_day != F.lit(_NO_DAY), F.date_from_unix_date(first_day.cast("int"))
-                ),
-                "__first_rank": F.col("__first_key") % F.lit(width),
-            }
-        )
-        grouped = grouped.join(
-            F.broadcast(rank_table), F.col("__first_rank") == F.col("__rank"), "left"
-        ).withColumnRenamed("__rank_label", "__first_action")
-    else:
-        first = F.min(
-            F.struct(
-                F.col("tanggal").isNull(),
-                F.col("tanggal"),
-                F.col("__action").isNull(),
-                F.col("__action").alias("action"),
-            )
-        )
-        grouped = rows.groupBy("mahasiswa_id", "mata_kuliah_id", "semester").agg(
-            *measures, first.alias("__first")
-        )
-        grouped = grouped.withColumns(
-            {"__first_tanggal": F.col("__first.tanggal"), "__first_action": F.col("__first.action")}
+    first = F.min(
+        F.struct(
+            F.col("tanggal").isNull(), F.col("tanggal"), F.col("__action").isNull(), F.col("__action").alias("action")
         )
+    )
+    grouped = rows.groupBy("mahasiswa_id", "mata_kuliah_id", "semester").agg(*measures, first.alias("__first"))
+    grouped = grouped.withColumns(
+        {"__first_tanggal": F.col("__first.tanggal"), "__first_action": F.col("__first.action")}
+    )
     grouped = lookup_calendar(grouped, dims.calendar, "__first_tanggal", "waktu_id")
     grouped = grouped.join(labels, F.col("__first_action") == F.col("__label"), "left")
     adds = F.col("__adds") * F.lit(max(weight.get("ADD", 1), 1))

@@ -22,6 +22,14 @@ def test_gpa_rounds_like_numpy_on_the_nearest_double_of_the_exact_mean(spark):
     assert got == {"n": float(np.round(2.215, 2)), "m": float(np.round(3.335, 2))}
 
 
+def test_gpa_keeps_all_digits_of_the_grades(spark):
+    # Cut to six decimals, both grades would average to the tie 2.125, which rounds to 2.12.
+    grades = spark.createDataFrame([("n", 1, 2.1250000004), ("n", 1, 2.1250000002)], "nrp string, semester int, nilai double")
+    driving = spark.createDataFrame([("n", 2)], "nrp string, semester int")
+    assert prior_gpa_per_student(driving, grades).first().ipk == 2.13
+    assert prior_gpa_per_semester(driving, grades).first().ipk == 2.13
+
+
 def test_pre_aggregated_gpa_equals_the_naive_pairing(spark, sf001):
     forms = spark.read.parquet(f"{sf001}/frs.parquet").where(F.col("nrp").isNotNull()).select("nrp", "semester")
     grades = spark.read.parquet(f"{sf001}/nilai_mahasiswa.parquet")
