@@ -3,15 +3,19 @@
 The lexicon holds terms that are common in toxic documents of a bounded labelled sample and rare
 in clean ones: whole words, and stems that take many endings. Words are run through the product
 of the lexicon's trie and a Levenshtein automaton, built as far as words reach it, so every term
-within one edit is found in one pass over a word's letters.
+within one edit is found in one pass over a word's letters. Ordinary spellings that happen to lie
+one edit from a term are learned from the clean documents and do not count as misspelled.
 
 Each hit counts by how it was found and by its context: a term in quotation marks, or near
 words that report speech, is weighed apart from one used against someone. The weights are those
-of a logistic regression on the sample.
+of a logistic regression on the sample, in which every toxic document also stands with its terms
+misspelled, so disguises that no labelled text has used count too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,10 +44,11 @@ def bare(word: str) -> str:
 class Lexicon:
     """Terms as an automaton: state sets of (trie node, edits), determinised when first reached.
 
-    A term that ends with ``*`` is a stem and matches words that begin with it.
+    A term that ends with ``*`` is a stem and matches words that begin with it. The spellings in
+    ``ordinary``, words or beginnings of words, do not count as misspelled terms.
     """
 
-    def __init__(self, terms: list[str], fuzzy: bool = True):
+    def __init__(self, terms: list[str], fuzzy: bool = True, ordinary: Iterable[str] = ()):
         self.nodes: list[dict[str, int]] = [{}]
         self.final: dict[int, tuple[str, bool]] = {}
         for term in terms:
@@ -55,12 +60,13 @@ class Lexicon:
                 node = self.nodes[node][letter]
             self.final[node] = (term, term.endswith("*"))
         self.edits = int(fuzzy)
-        self.steps: dict[tuple[frozenset, str], frozenset] = {}
+        self.ordinary = frozenset(ordinary)
+        self.steps: dict[tuple[frozenset, str], tuple] = {}
         self.begin = self._closed({(0, 0)})
 
     def _closed(self, states: set[tuple[int, int]]) -> frozenset:
         """Add the states reached by leaving out a letter of a term."""
-        skipped = {(n, e + 1) for node, e in states if e < self.edits and node for n in self.nodes[node].values()}
+        skipped = {(n, e + 1) for node, e in states if e < self.edits for n in self.nodes[node].values()}
         return frozenset(states | skipped)
 
     def _step(self, states: frozenset, letter: str) -> frozenset:
@@ -68,7 +74,7 @@ class Lexicon:
         for node, edits in states:
             if letter in self.nodes[node]:
                 after.add((self.nodes[node][letter], edits))
-            if edits < self.edits and node:  # the first letter is taken as typed
+            if edits < self.edits:
                 after.add((node, edits + 1))
                 after.update((n, edits + 1) for n in self.nodes[node].values())
         return self._closed(after)
@@ -83,26 +89,28 @@ class Lexicon:
         ]
         return min(found, default=None)
 
-    def find(self, word: str) -> tuple[int, str] | None:
-        """The edits and the term of the closest match of a word, or None."""
-        states, best = self.begin, None
-        for letter in word:
+    def hits(self, word: str) -> Iterator[tuple[int, str, str]]:
+        """Edits, term and spelling of the closest match of every beginning of a word."""
+        states = self.begin
+        for i, letter in enumerate(word, 1):
             key = (states, letter)
-            after = self.steps.get(key)
-            if after is None:
+            step = self.steps.get(key)
+            if step is None:
                 if len(self.steps) > 200_000:
                     self.steps.clear()
-                after = self.steps[key] = self._step(states, letter)
-            states = after
+                after = self._step(states, letter)
+                step = self.steps[key] = after, self._best(after, False), self._best(after, True)
+            states, stem, whole = step
             if not states:
-                return best
-            stem = self._best(states, False)
-            if stem and (best is None or stem < best):
-                best = stem
-                if not best[0]:
-                    return best
-        whole = self._best(states, True)
-        return min(x for x in (best, whole) if x) if best or whole else None
+                return
+            hit = whole if i == len(word) else stem
+            if hit and not (hit[0] and word[:i] in self.ordinary):
+                yield *hit, word[:i]
+
+    def find(self, word: str) -> tuple[int, str] | None:
+        """The edits and the term of the closest match of a word, or None."""
+        best = min(self.hits(word), default=None)
+        return best and best[:2]
 
 
 def learned_terms(sample: DataFrame) -> list[str]:
@@ -152,11 +160,36 @@ def learned_terms(sample: DataFrame) -> list[str]:
     return sorted(terms, key=terms.get, reverse=True)[:LEXICON_SIZE]
 
 
+def ordinary_spellings(sample: DataFrame, terms: list[str]) -> list[str]:
+    """Spellings one edit from a term that two or more clean documents of the sample use.
+
+    Those of a single clean document are left out: they show how often words that the sample
+    does not know match by chance, and the weights are fitted to that.
+    """
+
+    def make():
+        lexicon = Lexicon(terms)
+
+        def spellings(word):
+            found = list(lexicon.hits(bare(word)))
+            return [x[2] for x in found] if found and min(found)[0] else []
+
+        close = Memo(spellings)
+        return lambda texts: {"words": [sorted({x for w in set((t or "").split()) for x in close[w]}) for t in texts]}
+
+    found = with_text_results(sample, make, "words array<string>", ("label",))
+    toxic = F.col("label") == 1
+    counts = found.select("label", F.explode("words").alias("word")).groupBy("word")
+    counts = counts.agg(F.count_if(toxic).alias("toxic"), F.count_if(~toxic).alias("clean"))
+    rows = counts.where("clean > 1 and toxic <= 20 * clean").select("word").collect()
+    return sorted(r["word"] for r in rows)
+
+
 FEATURES = 5
 
 
 def features(text: str | None, hits: Memo) -> list[float]:
-    """Exact and misspelled hits, each in plain use and quoted, and hits per word, damped."""
+    """All hits and misspelled hits, each in plain use and quoted, and hits per word, damped."""
     words = (text or "").split()
     counts = [0] * 4
     for i, hit in enumerate(map(hits.__getitem__, words)):
@@ -165,7 +198,8 @@ def features(text: str | None, hits: Memo) -> list[float]:
         near = words[max(0, i - WINDOW) : i + WINDOW + 1]
         quoted = words[i][0] in QUOTES and words[i].rstrip(".,;:!?")[-1:] in QUOTES
         quoted = quoted or any(bare(w) in REPORTING for w in near)
-        counts[2 * (hit[0] > 0) + quoted] += 1
+        counts[quoted] += 1
+        counts[2 + quoted] += hit[0] > 0
     return [float(np.log1p(c)) for c in counts] + [min(1.0, 20 * counts[0] / max(1, len(words)))]
 
 
@@ -182,10 +216,10 @@ def fitted(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
 
 
 class ToxicityModel:
-    """A lexicon and the weights of its hits."""
+    """A lexicon, the ordinary spellings close to its terms, and the weights of its hits."""
 
-    def __init__(self, terms: list[str], weights: np.ndarray):
-        self.terms, self.weights = terms, weights
+    def __init__(self, terms: list[str], weights: np.ndarray, ordinary: Iterable[str] = ()):
+        self.terms, self.weights, self.ordinary = terms, weights, ordinary
 
     @classmethod
     def learned(cls, docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> ToxicityModel:
@@ -197,16 +231,21 @@ class ToxicityModel:
         labelled = docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("__doc"))
         sample = labelled_sample(labelled, "__toxic", rows)
         terms = learned_terms(sample)
-        keep = with_text_results(sample, lambda: _measure(terms), "x array<double>", ("label",))
+        ordinary = ordinary_spellings(sample, terms) if terms else []
+        keep = with_text_results(sample, lambda: _measure(terms, ordinary), "x array<double>", ("label",))
         # A row of a few numbers for each document of the sample.
         found = keep.toPandas()
         if found["label"].nunique() < 2:
             return cls([], np.array([0.0] * FEATURES + [-3.0]))
-        return cls(terms, fitted(np.stack(found["x"]), found["label"].to_numpy(float)))
+        x, y = np.stack(found["x"]), found["label"].to_numpy(float)
+        disguised = x[y == 1]
+        disguised[:, 2:4] = disguised[:, :2]
+        weights = fitted(np.concatenate([x, disguised]), np.concatenate([y, np.ones(len(disguised))]))
+        return cls(terms, weights, ordinary)
 
     def scorer(self):
         """A function from texts to scores between 0 and 1."""
-        measure = _measure(self.terms)
+        measure = _measure(self.terms, self.ordinary)
 
         def score(texts: list) -> dict:
             x = np.array(measure(texts)["x"], float).reshape(-1, FEATURES)
@@ -215,8 +254,8 @@ class ToxicityModel:
         return score
 
 
-def _measure(terms: list[str]):
-    lexicon = Lexicon(terms)
+def _measure(terms: list[str], ordinary: Iterable[str]):
+    lexicon = Lexicon(terms, ordinary=ordinary)
     hits = Memo(lambda word: lexicon.find(bare(word)))
     return lambda texts: {"x": [features(t, hits) for t in texts]}
 

@@ -148,6 +148,14 @@ def test_misspelled_terms_are_found_within_one_edit():
     assert lexicon.find("grumbles!") is None and lexicon.find("zrk") is None and lexicon.find("") is None
 
 
+def test_an_edit_may_fall_on_the_first_letter():
+    lexicon = toxicity.Lexicon(["grumble", "snark*"], ordinary=["crumble"])
+    for word in ("9rumble", "rumble", "xgrumble", "@grumble"):
+        assert lexicon.find(word) == (1, "grumble")
+    assert lexicon.find("5narky") == lexicon.find("narky") == (1, "snark*")
+    assert lexicon.find("crumble") is None and lexicon.find("9rumbl") is None
+
+
 def test_toxicity_learns_terms_from_labels(spark):
     texts = [(i, prose(i, 40) + (" grumbler " + prose(i + 999, 5) if i % 3 == 0 else "")) for i in range(300)]
     docs = spark.createDataFrame([*texts, (300, None), (301, "")], "doc_id long, text string")
@@ -156,6 +164,9 @@ def test_toxicity_learns_terms_from_labels(spark):
     scores = {r.doc_id: r.score for r in toxicity.with_toxicity(docs, model).collect()}
     assert all((scores[i] >= toxicity.THRESHOLD) == (i % 3 == 0) for i in range(300))
     assert scores[300] == scores[301] < toxicity.THRESHOLD
+    disguised = spark.createDataFrame([(i, prose(i + 5000, 40) + w) for i, w in enumerate((" 9rumbler", " $rumbler", ""))], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in toxicity.with_toxicity(disguised, model).collect()}
+    assert scores[0] >= toxicity.THRESHOLD and scores[1] >= toxicity.THRESHOLD > scores[2]
     nothing = toxicity.ToxicityModel.learned(docs, labels.limit(0))
     assert toxicity.with_toxicity(docs, nothing).count() == 302
 
