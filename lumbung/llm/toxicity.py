@@ -14,7 +14,8 @@ misspelled, so disguises that no labelled text has used count too.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import unicodedata
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -30,15 +31,35 @@ FUZZY_LENGTH = 5  # shorter terms must match exactly
 LEXICON_SIZE = 2000
 CHANCE = 1e-8  # of a term that is no mark of toxicity
 WINDOW = 6
-QUOTES = "\"'“”„«»‘’`"
-EDGES = QUOTES + ".,;:!?()[]{}…*#$%&|<>-"
+QUOTES = frozenset("\"'“”„«»‘’`")
 # Words that report or discuss a term rather than use it.
 REPORTING = frozenset("said says wrote quoted quote called word term phrase slur sagte dit dijo".split())
 
 
-def bare(word: str) -> str:
-    """A word in lower case without marks at its ends."""
-    return word.strip(EDGES).lower()
+def parts(text: str) -> list[tuple[int, int]]:
+    """Where the words of a text without white space begin and end, split at punctuation and symbols."""
+    if text.isalnum():
+        return [(0, len(text))]
+    marks = [-1, *(i for i, c in enumerate(text) if unicodedata.category(c)[0] in "PS"), len(text)]
+    return [(a + 1, b) for a, b in zip(marks, marks[1:]) if b - a > 1]
+
+
+def spelled(text: str, found: Callable[[str], object]) -> list[tuple[int, int, object]]:
+    """Begin, end and result of the words in a text without white space for which ``found`` has one.
+
+    A mark may also stand for a letter, so two neighbours with a single mark between them are
+    looked up as one word if neither has a result of its own.
+    """
+    words = parts(text)
+    own = [found(text[a:b]) for a, b in words]
+    out = [(a, b, x) for (a, b), x in zip(words, own) if x]
+    free = 0
+    for i in range(len(words) - 1):
+        (a, b), (c, d) = words[i : i + 2]
+        if i >= free and c == b + 1 and not own[i] and not own[i + 1] and (x := found(text[a:d])):
+            out.append((a, d, x))
+            free = i + 2
+    return out
 
 
 class Lexicon:
@@ -170,11 +191,11 @@ def ordinary_spellings(sample: DataFrame, terms: list[str]) -> list[str]:
     def make():
         lexicon = Lexicon(terms)
 
-        def spellings(word):
-            found = list(lexicon.hits(bare(word)))
+        def misspelled(word):
+            found = list(lexicon.hits(word))
             return [x[2] for x in found] if found and min(found)[0] else []
 
-        close = Memo(spellings)
+        close = Memo(lambda text: [x for _, _, found in spelled(text.lower(), misspelled) for x in found])
         return lambda texts: {"words": [sorted({x for w in set((t or "").split()) for x in close[w]}) for t in texts]}
 
     found = with_text_results(sample, make, "words array<string>", ("label",))
@@ -192,14 +213,15 @@ def features(text: str | None, hits: Memo) -> list[float]:
     """All hits and misspelled hits, each in plain use and quoted, and hits per word, damped."""
     words = (text or "").split()
     counts = [0] * 4
-    for i, hit in enumerate(map(hits.__getitem__, words)):
-        if hit is None:
+    for i, found in enumerate(map(hits.__getitem__, words)):
+        if not found:
             continue
         near = words[max(0, i - WINDOW) : i + WINDOW + 1]
-        quoted = words[i][0] in QUOTES and words[i].rstrip(".,;:!?")[-1:] in QUOTES
-        quoted = quoted or any(bare(w) in REPORTING for w in near)
-        counts[quoted] += 1
-        counts[2 + quoted] += hit[0] > 0
+        reported = any(w[a:b].lower() in REPORTING for w in near for a, b in parts(w))
+        for edits, in_quotes in found:
+            quoted = reported or in_quotes
+            counts[quoted] += 1
+            counts[2 + quoted] += edits > 0
     return [float(np.log1p(c)) for c in counts] + [min(1.0, 20 * counts[0] / max(1, len(words)))]
 
 
@@ -256,7 +278,16 @@ class ToxicityModel:
 
 def _measure(terms: list[str], ordinary: Iterable[str]):
     lexicon = Lexicon(terms, ordinary=ordinary)
-    hits = Memo(lambda word: lexicon.find(bare(word)))
+
+    def found(text: str) -> list[tuple[int, bool]]:
+        """Edits of each hit in a text without white space, and whether it is in quotation marks."""
+        text = text.lower()
+        return [
+            (hit[0], not QUOTES.isdisjoint(text[:a]) and not QUOTES.isdisjoint(text[b:]))
+            for a, b, hit in spelled(text, lexicon.find)
+        ]
+
+    hits = Memo(found)
     return lambda texts: {"x": [features(t, hits) for t in texts]}
 
 

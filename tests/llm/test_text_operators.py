@@ -156,6 +156,19 @@ def test_an_edit_may_fall_on_the_first_letter():
     assert lexicon.find("crumble") is None and lexicon.find("9rumbl") is None
 
 
+def test_terms_are_found_between_any_marks():
+    measure = toxicity._measure(["grumble*", "snark*"], [])
+    hit, misspelled, quoted = ([c > 0 for c in x] for x in ([1, 0, 0, 0], [1, 0, 1, 0], [0, 1, 0, 0]))
+    for text in ("¡Grumble!", "—grumble", "you-grumble", "ugly/snark", "so_grumble…", "¿snark?"):
+        assert [x > 0 for x in measure([text])["x"][0][:4]] == hit, text
+    for text in ("gr*mble", "you-gr*mble", "sn@rk-x", "@rumble"):
+        assert [x > 0 for x in measure([text])["x"][0][:4]] == misspelled, text
+    for text in ("«grumble»,", "('snark')", "wrote: grumble", '"you-grumble"'):
+        assert [x > 0 for x in measure([text])["x"][0][:4]] == quoted, text
+    two, one = measure(["grumble/snark", "grumble"])["x"]
+    assert two[0] > one[0]
+
+
 def test_toxicity_learns_terms_from_labels(spark):
     texts = [(i, prose(i, 40) + (" grumbler " + prose(i + 999, 5) if i % 3 == 0 else "")) for i in range(300)]
     docs = spark.createDataFrame([*texts, (300, None), (301, "")], "doc_id long, text string")
