@@ -50,8 +50,11 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def fingerprint_texts(rows: np.ndarray) -> list[str]:
-    """Signatures as hexadecimal strings, the high sixteen bits of each place."""
-    return [row.tobytes().hex() for row in (rows >> np.uint32(16)).astype(">u2")]
+    """Signatures as hexadecimal strings, eight digits for each place.
+
+    Minima shrink as texts grow, so only all their bits tell long texts apart.
+    """
+    return [row.tobytes().hex() for row in rows.astype(">u4")]
 
 
 def equal_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

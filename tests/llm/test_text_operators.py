@@ -114,6 +114,22 @@ def test_fingerprints_of_edited_texts(docs, rows):
     assert classes[0] == classes[1] == classes[2] == 0 and classes[9] == 9
 
 
+def test_likeness_is_that_of_the_returned_fingerprints(spark):
+    """Long texts too: their minima are small numbers."""
+    texts = [" ".join(f"{name}{i}" for i in range(200_000)) for name in "ab"] + [prose(30, 300), prose(30, 280)]
+    found = fingerprints.edited_likeness(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    rows = {r.doc_id: r for r in found.collect()}
+
+    def equal(a, b):
+        size = len(a) // fingerprints.PERMUTATIONS
+        return np.mean([a[i : i + size] == b[i : i + size] for i in range(0, len(a), size)])
+
+    for i, row in rows.items():
+        assert equal(row.fingerprint, row.edited_fingerprint) == row.near_edited
+        assert i == 0 or equal(row.fingerprint, rows[i - 1].fingerprint) == row.near_next
+    assert rows[1].near_next < 0.05 and rows[3].near_next > 0.8
+
+
 def test_token_files_round_trip(spark, docs, rows):
     from tokenizers import Tokenizer
 
