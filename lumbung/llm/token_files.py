@@ -107,7 +107,6 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         # The letters that byte-level vocabularies write for bytes: printable ones for
         # themselves, the others from U+0100 on.

@@ -130,9 +130,12 @@ def test_likeness_is_that_of_the_returned_fingerprints(spark):
     assert rows[1].near_next < 0.05 and rows[3].near_next > 0.8
 
 
-def test_token_files_round_trip(spark, docs, rows):
+def test_token_files_round_trip(spark, rows):
     from tokenizers import Tokenizer
 
+    special = "<|endoftext|> one<|endoftext|>two <|endoftext|>, three  <|endoftext|>\n<|endoftext|>."
+    rows = [*rows, (len(rows), special, "aa", None, 0.5, "old")]
+    docs = spark.createDataFrame(rows, SCHEMA)
     tokenizer = Tokenizer.from_file(VOCABULARY)
     ids = [tokenizer.encode(r[1] or "", add_special_tokens=False).ids + [token_files.END_ID] for r in rows]
     path = new_folder(spark, "test-tokens")
