@@ -5,9 +5,10 @@ document frequency. Consistent weighted sampling draws, for each hash function,
 text such that two texts draw the same one with a probability equal to their weighted Jaccard
 similarity. Bands of draws serve as keys for candidates, whose similarity is then computed.
 
-Document frequencies come from a count-min sketch of fixed size over all documents. A run in
-less than a tenth of them has the full weight, so the sketch needs to be exact only for common
-runs, and its error there is a share of the number of documents, at any size of the corpus.
+Document frequencies come from a count-min sketch of fixed size over all documents. What a cell
+holds on average is taken off its count, and runs in fewer documents than that average have the full
+weight. With 400 runs a document these are the runs in less than 0.04% of all documents, at any size
+of the corpus; a small corpus is counted exactly.
 """
 
 from __future__ import annotations
@@ -25,8 +26,7 @@ from lumbung.llm.shingles import counted_runs, encoded, slices
 
 SIMILARITY = 0.8
 ROWS, BANDS = 4, 12
-COMMON = 0.1
-WIDTH_BITS, BLOCK = 18, 1 << 13
+WIDTH_BITS, BLOCK = 20, 1 << 13
 TABLE_BITS = 16
 
 # Draws for the sampling: a hash function picks an entry for each run.
@@ -48,8 +48,9 @@ class Frequencies:
     """Weights of runs by how many documents have them."""
 
     def __init__(self, counts: np.ndarray, documents: int):
-        common = np.maximum(counts, COMMON * max(documents, 1))
-        self.weights = np.log1p(max(documents, 1) / common).astype(np.float32)
+        load = counts.mean(axis=1, keepdims=True)
+        found = np.maximum(counts - load, np.maximum(load, 1))
+        self.weights = np.log1p(max(documents, 1) / found).astype(np.float32)
 
     @classmethod
     def of(cls, docs: DataFrame, text: str = "text") -> Frequencies:

@@ -74,6 +74,17 @@ def test_near_copies_share_a_class_and_others_do_not(docs, odd):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_common_passages_weigh_less_than_rare_ones():
+    """Counts as of a million documents of 400 runs, one in a hundred of which has a licence."""
+    own, licence, other = (" ".join(f"{name}{i}" for i in range(n)) for name, n in (("a", 304), ("b", 104), ("c", 34)))
+    counts = np.full((2, 1 << near_duplicates.WIDTH_BITS), 400_000_000 >> near_duplicates.WIDTH_BITS)
+    for row, cells in zip(counts, near_duplicates._cells(near_duplicates.counted_runs([licence.encode()])[0])):
+        row[cells] += 10_000
+    weighted = near_duplicates.weighted_runs(near_duplicates.Frequencies(counts, 1_000_000))
+    assert links.similarity(weighted, own.encode(), f"{own} {licence}".encode()) > 0.8
+    assert links.similarity(weighted, licence.encode(), f"{licence} {other}".encode()) < 0.7
+
+
 @pytest.mark.parametrize("block_bytes", [links.BLOCK_BYTES, 20_000])
 def test_no_link_is_lost_in_a_large_group_of_near_copies(spark, monkeypatch, block_bytes):
     """Copies so far edited that many are similar to a few of the others only."""
