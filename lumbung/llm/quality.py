@@ -19,7 +19,7 @@ from lumbung.llm.batches import with_text_results
 
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
-    " n_shouted long"
+    " n_shouted long, n_lines long"
 )
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\r\v\f"
@@ -29,7 +29,7 @@ RULES: dict[str, str] = {
     "few_words": "n_words < 50",
     "repeated_words": "100 * n_repeat_words > 50 * n_words",
     "symbols": "10 * n_symbols > 3 * n_words",
-    "repeated_lines": "100 * n_dup_lines > 30 * n_words",
+    "repeated_lines": "100 * n_dup_lines > 30 * n_lines",
     "long_words": "word_chars > 40 * n_words",
     "shouting": "2 * n_shouted > n_words",
 }
@@ -70,6 +70,7 @@ def measure(texts: list) -> dict:
         out["n_dup_lines"].append(len(lines) - len(set(lines)))
         out["n_repeat_words"].append(repeated_words(words))
         out["n_shouted"].append(text.count("!!"))
+        out["n_lines"].append(len(lines))
     return out
 
 

@@ -276,7 +276,7 @@ def test_forward_sums_all_segmentations():
 
 def test_quality_measures_and_policies(docs):
     found = quality.measure(["a b c\na b c\nd|", None, "x  #y\n\n"])
-    assert [found[k] for k in found] == [[7, 0, 2], [8, 0, 3], [1, 0, 1], [1, 0, 0], [6, 0, 0], [0, 0, 0]]
+    assert [found[k] for k in found] == [[7, 0, 2], [8, 0, 3], [1, 0, 1], [1, 0, 0], [6, 0, 0], [0, 0, 0], [3, 0, 1]]
     assert quality.repeated_words(list("abcabcx")) == 6 and quality.repeated_words(list("aaaa")) == 4
     ledger = quality.ledger(docs)
     kept = {p: ledger.where(quality.passes(p)).count() for p in quality.POLICIES}
@@ -285,6 +285,14 @@ def test_quality_measures_and_policies(docs):
     assert report["few_words"][0] == ledger.where("n_words < 50").count()
 
 
+def test_repeated_lines_are_a_share_of_the_lines(spark):
+    lines = [prose(i, 10) for i in range(40, 50)]
+    texts = ["\n".join(lines[:6] + lines[:4]), "\n".join(lines[:7] + lines[:3])]
+    found = quality.ledger(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    repeated = {r.doc_id: r.failures & quality.bits("repeated_lines") > 0 for r in found.collect()}
+    assert repeated == {0: True, 1: False}
+
+
 def test_pieces_match_the_reference_encoder(docs, rows):
     from sentencepiece import SentencePieceProcessor
 
