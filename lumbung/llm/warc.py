@@ -57,7 +57,9 @@ def with_first_copies(pages: DataFrame, payload: str = "html") -> DataFrame:
     firsts = long.groupBy(F.col("digest").alias("__digest")).agg(
         F.min("page_id").alias("__first"), F.count("*").alias("__copies")
     )
-    joined = rows.join(firsts.where("__copies > 1"), F.col("digest") == F.col("__digest"), "left")
+    # Written first, so that the planner knows its size and moves the payloads only if it must.
+    repeated = saved(firsts.where("__copies > 1"), "copies")
+    joined = rows.join(repeated, F.col("digest") == F.col("__digest"), "left")
     later = F.col("__first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("__first"))
     return joined.select(*rows.columns, F.when(later, F.col("__first")).alias("first_id"))
 
@@ -156,7 +158,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         raise DamagedArchive(f"no chain of records leads to the end of {[r.file for r in damaged]}")
     # Pieces that are not a whole record by themselves; there are few unless pages quote archives.
     parts = owned.where((F.col("at") >= 0) & (~real | (F.col("at") + F.col("size") != F.col("next"))))
-    parts = parts.select("place", F.col("file").alias("__file"), F.col("record.at").alias("at"))
+    parts = saved(parts.select("place", F.col("record.at").alias("at")), "parts")
     whole = pieces.where(F.octet_length("body") > 0).join(parts.select("place"), "place", "left_anti")
     joined = pieces.join(parts, "place").groupBy("file", "at").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", "body"))), lambda p: p["body"]), MARK).alias("body")
