@@ -7,9 +7,10 @@ once for all documents that have the term equally often. The highest tf of each
 any document of the stratum can score; strata are visited from the highest bound down, and one
 whose bound is below an item's tenth best score so far is not visited for it.
 
-The index is a Parquet folder of packs. A pack holds the strata of about PACK_WORDS words, in slices
-of at most SLICE documents, so its size is bounded however many documents are equally long. Every
-document is indexed and every answer is exact. Items are searched in blocks of about BLOCK, each of
+The index is a Parquet folder of packs, each made where its documents are read, so no text is
+shuffled. A pack holds the strata of about PACK_WORDS words in slices of at most SLICE documents, so
+its size is bounded however many documents are equally long. Every document is indexed and every
+answer is exact. Items are searched in blocks of about BLOCK, each of
 which goes through the whole index.
 
 A term is a stretch of letters, digits and characters outside ASCII, with A to Z in lower case. A
@@ -47,7 +48,8 @@ PACK = (
     "words long, doc_ids array<bigint>, slice_ms array<bigint>, slice_ends array<int>, terms array<string>,"
     " dfs array<int>, slices array<int>, codes array<int>, tfs array<int>, ends array<int>, postings array<int>"
 )
-_TYPES = [pa.int64(), pa.int64(), pa.int32(), pa.string(), *[pa.int32()] * 6]
+_NAMES = [column.split()[0] for column in PACK.split(", ")]
+_TYPES = [pa.int64(), pa.int64(), *[pa.int32()] * 7]
 
 
 def terms_of(text: str) -> Column:
@@ -55,23 +57,29 @@ def terms_of(text: str) -> Column:
     return F.regexp_extract_all(F.translate(text, _UPPER, _LOWER), F.lit(TERM), F.lit(0))
 
 
-def _packed(lengths: list[int], ids: list, ms: list[int], codes: list[np.ndarray], terms: dict, most: int) -> list:
-    """The columns of a pack from its documents, which are ordered by m; ``most`` of them make a slice."""
-    ms = np.array(ms)
+def _terms(text: pa.Scalar) -> list[bytes]:
+    """`terms_of` for one text in UTF-8."""
+    return (text.as_py() or b"").translate(_TERM_BYTES).split()
+
+
+def _packed(lengths: list[int], ids: list, ms: list[int], codes: list[np.ndarray], terms: int, most: int) -> list:
+    """The columns of a pack, but for its terms; ``most`` documents make a slice."""
+    by_m = np.argsort(ms, kind="stable")
+    ms = np.array(ms)[by_m]
     stratum = np.cumsum(np.append(False, ms[1:] != ms[:-1]))
     inside = np.arange(len(ms)) - np.searchsorted(stratum, stratum)
     slice_of = np.cumsum(np.append(0, (inside % most == 0)[1:]))
-    docs = np.repeat(np.arange(len(lengths)), lengths)
-    pairs, tf = np.unique(docs * len(terms) + np.concatenate(codes), return_counts=True)
-    doc, code = np.divmod(pairs, len(terms))
-    place = slice_of[doc] * len(terms) + code
+    docs = np.repeat(np.argsort(by_m), lengths)
+    pairs, tf = np.unique(docs * terms + np.concatenate(codes), return_counts=True)
+    doc, code = np.divmod(pairs, terms)
+    place = slice_of[doc] * terms + code
     order = np.lexsort((tf, place))
     place, tf = place[order], tf[order]
     last = np.append((place[1:] != place[:-1]) | (tf[1:] != tf[:-1]), True)
-    slices, group_codes = np.divmod(place[last], len(terms))
+    slices, group_codes = np.divmod(place[last], terms)
     slice_ends = np.append(np.flatnonzero(np.diff(slice_of)) + 1, len(ms))
     return [
-        ids, ms[slice_ends - 1], slice_ends, list(terms), np.bincount(code, minlength=len(terms)),
+        [ids[i] for i in by_m], ms[slice_ends - 1], slice_ends, np.bincount(code, minlength=terms),
         slices, group_codes, tf[last], np.flatnonzero(last) + 1, doc[order],
     ]
 
@@ -80,42 +88,43 @@ def build_index(
     docs: DataFrame, path: str, text: str = "text", pack_words: int = PACK_WORDS, slice_docs: int = SLICE
 ) -> None:
     """Index every document of ``docs`` (doc_id and ``text``) in the new folder ``path``."""
-    counted = docs.select("doc_id", F.col(text).alias("text"), F.regexp_count(text, F.lit(TERM)).cast("long").alias("n"))
-    counted = counted.where("n > 0")
-    totals = counted.agg(F.count("*").alias("docs"), F.sum("n").alias("words")).first()
-    m = F.expr(f"25 + (75 * n * {totals.docs}L) div {totals.words or 1}L")
+    texts = docs.select("doc_id", F.col(text).cast("binary").alias("text"))
+
+    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = [len(_terms(text)) for text in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array([sum(map(bool, lengths))]), pa.array([sum(lengths)])], names=["docs", "words"])
+
+    counted = texts.select("text").mapInArrow(count_terms, "docs long, words long")
+    totals = counted.agg(F.sum("docs").alias("docs"), F.sum("words").alias("words")).first()
 
     def packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, lengths, ids, ms, codes = defaultdict(count().__next__), [], [], [], []
-        held = 0
+        lengths, ids, codes = [], [], []
+        terms, held = defaultdict(count().__next__), 0
 
         def flush() -> pa.RecordBatch:
-            columns = _packed(lengths, ids, ms, codes, terms, slice_docs)
-            lists = [pa.array([c], pa.list_(t)) for c, t in zip(columns, _TYPES)]
-            row = pa.RecordBatch.from_arrays([pa.array([sum(lengths)]), *lists], names=[f.split()[0] for f in PACK.split(", ")])
-            for kept in (lengths, ids, ms, codes, terms):
-                kept.clear()
-            terms.default_factory = count().__next__
-            return row
+            ms = [25 + 75 * n * totals.docs // totals.words for n in lengths]
+            lists = [pa.array([c], pa.list_(t)) for c, t in zip(_packed(lengths, ids, ms, codes, len(terms), slice_docs), _TYPES)]
+            lists.insert(3, pa.array([list(terms)], pa.list_(pa.binary())).cast(pa.list_(pa.string())))
+            return pa.RecordBatch.from_arrays([pa.array([held]), *lists], names=_NAMES)
 
         for batch in batches:
-            for doc_id, text, m in zip(*batch.columns):
-                words = text.as_py().translate(_TERM_BYTES).split()
+            for doc_id, text in zip(*batch.columns):
+                words = _terms(text)
+                if not words:
+                    continue
                 codes.append(np.fromiter(map(terms.__getitem__, words), np.int64, len(words)))
                 lengths.append(len(words))
                 ids.append(doc_id.as_py())
-                ms.append(m.as_py())
                 held += len(words)
                 if held >= pack_words:
-                    held = 0
                     yield flush()
+                    lengths, ids, codes = [], [], []
+                    terms, held = defaultdict(count().__next__), 0
         if lengths:
             yield flush()
 
-    rows = counted.select("doc_id", F.col("text").cast("binary").alias("text"), m.alias("m"))
-    # Ids part documents of equal length, so a common length is spread over several tasks.
-    dealt = rows.repartitionByRange("m", F.xxhash64("doc_id", "text")).sortWithinPartitions("m")
-    dealt.mapInArrow(packs, PACK).write.option("compression", "zstd").parquet(path)
+    texts.mapInArrow(packs, PACK).write.option("compression", "zstd").parquet(path)
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
