@@ -28,14 +28,16 @@ from lumbung.functions import (
     title_case,
 )
 from lumbung.operators.keys import assign_surrogate_keys, nulls_last, pick_row
+from lumbung.operators.lookups import lookup_spread
 from lumbung.operators.measures import prior_gpa_per_semester, prior_gpa_per_student
-from lumbung.operators.quality import profile_table
+from lumbung.operators.quality import export_audit_csvs, profile_table
 from lumbung.plans import dimensions as D
 from lumbung.plans import facts as FA
 from lumbung.plans import reports as R
 from lumbung.plans.warehouse import build_warehouse as _build_warehouse
 from lumbung.session import checkpoint_dir
 from lumbung.sources.schemas import SOURCE_TABLES
+from lumbung.sources.shared import new_folder, saved
 from lumbung.sources.store import Warehouse
 from lumbung.sources.tables import read_sources
 
@@ -53,8 +55,8 @@ def _sources(spark: SparkSession, source_dir: str):
 class SnapshotDimensions:
     """The dimensions of one source snapshot, each built on first use.
 
-    Keyed dimensions already read from the checkpoint their numbering wrote, so using them
-    again costs a projection; the calendar, derived from four scans, is checkpointed too.
+    Keyed dimensions already read from the files their numbering wrote, so using them
+    again costs a projection; the calendar, derived from four scans, is saved too.
     """
 
     def __init__(self, sources, as_of: dt.date = COURSE_AS_OF):
@@ -73,7 +75,7 @@ class SnapshotDimensions:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return D.load_dim_date(self._sources).checkpoint()
+        return saved(D.load_dim_date(self._sources), "calendar")
 
     @cached_property
     def change_status(self) -> DataFrame:
@@ -208,9 +210,15 @@ def cancellation_row_audit(spark, source_dir) -> DataFrame:
     return FA.cancellation_row_audit(s, dimensions(s))
 
 
-def course_cleaning_audit(spark, source_dir) -> DataFrame:
+def course_cleaning_audit(spark, source_dir, log_dir: str | None = None) -> DataFrame:
+    """The labels that cleaning changes, also written as one CSV file per changed column.
+
+    Without ``log_dir`` the files go to a fresh folder under the session's checkpoint folder.
+    """
     s = _sources(spark, source_dir)
-    return D.course_cleaning_audit(s["mata_kuliah"], s["kelas"])
+    audit = saved(D.course_cleaning_audit(s["mata_kuliah"], s["kelas"]), "course-labels")
+    export_audit_csvs(audit, log_dir or new_folder(spark, "typo-logs"), D.CLEANED_COURSE_COLUMNS)
+    return audit
 
 
 def approval_date_coverage(spark, source_dir) -> DataFrame:
@@ -397,8 +405,8 @@ def action_status_lookup(spark, source_dir) -> DataFrame:
     status = D.load_dim_change_status(s["detail_frs"]).select(
         "status_perubahan_kelas_id", F.upper(strip_text("status")).alias("__label")
     )
-    d = s["detail_frs"]
-    return d.join(status, F.upper(strip_text("action")) == F.col("__label"), "left").select(
+    # Most actions share one label.
+    return lookup_spread(s["detail_frs"], status, F.upper(strip_text("action")), F.col("__label")).select(
         "frs_id", "kelas_id", "action", "tanggal", "status_perubahan_kelas_id"
     )
 

@@ -5,7 +5,7 @@ task pre-aggregates its rows before the shuffle and a group holding a large shar
 is reduced map-side instead of being sorted in one task.
 
 ``assign_surrogate_keys`` numbers rows 1, 2, ... in a total order without a single-task sort: a
-range-partitioned sort, materialised by a reliable checkpoint, then per-partition offsets.
+range-partitioned sort whose rows are saved with their positions, then per-partition offsets.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumbung.functions._cols import as_col
+from lumbung.sources.shared import saved
 
 # An order key is a column and whether NULL ranks above every value.
 OrderKey = tuple[object, bool]
@@ -65,33 +66,28 @@ def assign_surrogate_keys(
 ) -> DataFrame:
     """Prepend ``key`` = start_after + 1, 2, ... following ``order`` ascending.
 
-    Rows equal in every order column get adjacent keys in an arbitrary order; a random tie
-    column spreads such a group over several range partitions. ``start_after`` may be an int or
-    a one-value Column computed by Spark. Needs a checkpoint directory on the session.
+    Rows equal in every order column get adjacent keys in an arbitrary order; they are sorted by
+    one task. A row's place depends on its values alone, so a task that runs again gives the same
+    rows. ``start_after`` may be an int or a one-value Column computed by Spark. The sorted rows and
+    their positions are saved as Parquet in the session's shared folder, which fixes the keys,
+    shows the planner the table's size and lets later reads leave columns out.
     """
-    tie = "__tie"
-    pid, local = "__pid", "__local"
-    ordered = df.withColumn(tie, F.rand(7)).orderBy(*_sort_columns(order), F.col(tie))
-    # The checkpoint fixes partition contents and order, so counting and numbering agree.
-    ordered = ordered.checkpoint(eager=True).drop(tie)
-    located = ordered.select(
-        F.spark_partition_id().alias(pid),
-        (
-            F.monotonically_increasing_id()
-            - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-        ).alias(local),
-        *df.columns,
+    part, place = "__part", "__place"
+    in_part = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    ordered = df.orderBy(*_sort_columns(order)).select(
+        F.spark_partition_id().alias(part), in_part.alias(place), *df.columns
     )
+    located = saved(ordered, key)
     # One count per partition reaches the driver: bounded by the partition count, not the data.
-    counts = dict(located.groupBy(pid).agg(F.count(F.lit(1))).collect())
+    counts = dict(located.groupBy(part).agg(F.count(F.lit(1))).collect())
     offsets, running = [], 0
     for p in range(max(counts, default=-1) + 1):
         offsets.append(running)
         running += counts.get(p, 0)
     base = start_after if isinstance(start_after, Column) else F.lit(int(start_after))
-    offset = F.element_at(F.lit(offsets or [0]).cast("array<bigint>"), F.col(pid) + 1)
+    offset = F.element_at(F.lit(offsets or [0]).cast("array<bigint>"), F.col(part) + 1)
     return located.select(
-        (base.cast("long") + offset + F.col(local) + F.lit(1)).alias(key), *df.columns
+        (base.cast("long") + offset + F.col(place) + F.lit(1)).alias(key), *df.columns
     )
 
 

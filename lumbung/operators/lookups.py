@@ -70,3 +70,15 @@ def repeat_per_match(df: DataFrame, count_col: str, flag_col: str) -> DataFrame:
     return repeated.withColumn(
         flag_col, F.when(F.col(count_col).isNotNull(), F.lit(1)).otherwise(F.lit(0))
     ).drop("__copy", count_col)
+
+
+def lookup_spread(df: DataFrame, table: DataFrame, key, table_key, salts: int = 64) -> DataFrame:
+    """Left join of ``df`` to a short table of labels, however many rows share a label.
+
+    The table is repeated ``salts`` times and the rows of a label are dealt over the copies by a
+    hash of their values, so a join by shuffle spreads them over as many tasks. Where the planner
+    measures the table as small enough to broadcast, nothing is shuffled.
+    """
+    salted = table.withColumn("__copy", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salt = F.pmod(F.xxhash64(*df.columns), F.lit(salts)).cast("int")
+    return df.join(salted, (key == table_key) & (salt == F.col("__copy")), "left").drop("__copy")

@@ -28,17 +28,18 @@ def _grade_sums(grades: DataFrame) -> DataFrame:
     )
 
 
-def prior_gpa_per_student(driving: DataFrame, grades: DataFrame) -> DataFrame:
+def prior_gpa_per_student(driving: DataFrame, grades: DataFrame, rows: str | None = None) -> DataFrame:
     """(nrp, ipk): mean of non-null grades over all (driving row, earlier grade) pairs.
 
-    ``driving`` has one row per driving row with columns nrp and semester; a grade counts once
-    for every driving row of the student in a later semester. The mean is rounded half-even to
+    ``driving`` has columns nrp and semester and stands for one driving row each, or for as many
+    as its column ``rows`` says; a grade counts once for every driving row of the student in a
+    later semester. The mean is rounded half-even to
     two places; a student with driving rows but no pair gets 0.0.
     """
     weights = (
         driving.where(F.col("nrp").isNotNull())
         .groupBy("nrp", "semester")
-        .agg(F.count(F.lit(1)).alias("__w"))
+        .agg((F.sum(rows) if rows else F.count(F.lit(1))).alias("__w"))
     )
     sums = _grade_sums(grades)
     paired = weights.join(

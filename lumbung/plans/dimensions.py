@@ -38,12 +38,13 @@ from lumbung.operators.lookups import (
     join_null_safe,
     semi_join_null_safe,
 )
-from lumbung.sources.schemas import WAREHOUSE_SCHEMAS, conform
+from lumbung.sources.schemas import WAREHOUSE_SCHEMAS
 
 ADVISOR_COLUMNS = ["dosen_wali_id", "nama", "email"]
 STUDENT_COLUMNS = [f.name for f in WAREHOUSE_SCHEMAS["dim_mahasiswa"].fields]
 STUDENT_ATTRIBUTES = ["nama", "email", "nama_jurusan", "nama_dosen_wali"]
 COURSE_COLUMNS = [f.name for f in WAREHOUSE_SCHEMAS["dim_mata_kuliah"].fields]
+CLEANED_COURSE_COLUMNS = ("nama", "nama_kelas", "dosen")
 CALENDAR_COLUMNS = [f.name for f in WAREHOUSE_SCHEMAS["dim_waktu"].fields]
 
 
@@ -282,7 +283,8 @@ def course_cleaning_audit(mata_kuliah: DataFrame, kelas: DataFrame) -> DataFrame
     """
     rows = course_sections(mata_kuliah, kelas)
     parts = []
-    for name, raw in (("nama", "nama_raw"), ("nama_kelas", "nama_kelas_raw"), ("dosen", "dosen_raw")):
+    for name in CLEANED_COURSE_COLUMNS:
+        raw = f"{name}_raw"
         parts.append(
             rows.select(
                 F.lit(name).alias("column_name"),
@@ -461,6 +463,3 @@ def refresh_dim_date(dim: DataFrame, sources) -> DataFrame:
     """Next calendar: stored rows plus the additions."""
     return dim.select(*CALENDAR_COLUMNS).unionByName(calendar_additions(dim, sources))
 
-
-def conform_dimension(df: DataFrame, name: str) -> DataFrame:
-    return conform(df, WAREHOUSE_SCHEMAS[name])

@@ -82,21 +82,12 @@ def _course_by_code(dim_course: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- enrollment
 
 
-def enrollment_driving_rows(sources, dims: Dimensions, course_match: str = "code") -> DataFrame:
-    """Action rows with their section's course rows, form and student key.
-
-    Columns: nrp, semester, tanggal_disetujui, mahasiswa_id, mata_kuliah_id, sks_diambil, is_drop.
-    """
-    d = sources["detail_frs"].select("frs_id", "kelas_id", "action")
-    k = sources["kelas"].select(
-        F.col("id").alias("__k_id"),
-        F.col("kode_mata_kuliah").alias("__k_kode"),
-        F.col("nama_kelas").alias("__k_kelas"),
-    )
-    rows = d.join(k, F.col("kelas_id") == F.col("__k_id"), "left")
+def section_courses(sources, dims: Dimensions, course_match: str = "code") -> DataFrame:
+    """(kelas_id, mata_kuliah_id, sks_diambil): the course rows of every section, NULL if it has none."""
+    k = sources["kelas"].select(F.col("id").alias("kelas_id"), "kode_mata_kuliah", "nama_kelas")
     if course_match == "code":
         course = _course_by_code(dims.course)
-        rows = rows.join(course, F.col("__k_kode") == F.col("__c_kode"), "left")
+        same = F.col("kode_mata_kuliah") == F.col("__c_kode")
     elif course_match == "section":
         course = dims.course.where(F.col("current_row_flag") == "Current").select(
             "mata_kuliah_id",
@@ -104,67 +95,53 @@ def enrollment_driving_rows(sources, dims: Dimensions, course_match: str = "code
             F.col("nama_kelas").alias("__c_kelas"),
             "sks",
         )
-        rows = rows.join(
-            course,
-            (strip_text("__k_kode") == F.col("__c_kode"))
-            & (F.upper(clean_label("__k_kelas")) == F.col("__c_kelas")),
-            "left",
+        same = (strip_text("kode_mata_kuliah") == F.col("__c_kode")) & (
+            F.upper(clean_label("nama_kelas")) == F.col("__c_kelas")
         )
     else:
         raise ValueError(f"unknown course_match {course_match!r}")
-    f = sources["frs"].select(
-        F.col("id").alias("__f_id"), "nrp", "semester", "tanggal_disetujui"
-    )
-    rows = rows.join(f, F.col("frs_id") == F.col("__f_id"), "inner")
-    rows = rows.join(_student_keys(dims.student), F.col("nrp") == F.col("__s_nrp"), "left")
-    return rows.select(
-        "nrp",
-        "semester",
-        "tanggal_disetujui",
-        "mahasiswa_id",
-        "mata_kuliah_id",
-        F.col("sks").alias("sks_diambil"),
-        flag_equals("action", "DROP").alias("is_drop"),
-    )
+    return k.join(course, same, "left").select("kelas_id", "mata_kuliah_id", F.col("sks").alias("sks_diambil"))
+
 
+def enrollment_rows_per_form(sources, sections: DataFrame) -> DataFrame:
+    """(frs_id, rows): the actions of each form, each counted once per course row of its section."""
+    per_section = sections.groupBy("kelas_id").agg(F.count("*").alias("__courses"))
+    actions = sources["detail_frs"].select("frs_id", "kelas_id").join(per_section, "kelas_id", "left")
+    return actions.groupBy("frs_id").agg(F.sum(F.coalesce("__courses", F.lit(1))).alias("rows"))
 
-def enrollment_rows_before_calendar(
+
+def enrollment_candidates(
     sources, dims: Dimensions, options: EnrollmentOptions = EnrollmentOptions()
 ) -> DataFrame:
-    """Enrollment rows with GPA and paid flag, before the calendar lookup drops any."""
-    driving = enrollment_driving_rows(sources, dims, options.course_match)
+    """Enrollment fact rows without keys; rows whose approval date has no calendar row are dropped.
+
+    Everything but the action and the course belongs to the form: student, calendar day, prior GPA
+    and payments are looked up once per form, forms without a calendar day go, and the actions
+    join what is left. The GPA's weights are counted from the actions per form.
+    """
+    sections = section_courses(sources, dims, options.course_match)
+    forms = sources["frs"].select(F.col("id").alias("frs_id"), "nrp", "semester", "tanggal_disetujui")
     grades = sources["nilai_mahasiswa"]
     if options.gpa == "student":
-        ipk = prior_gpa_per_student(driving.select("nrp", "semester"), grades)
-        rows = driving.join(ipk, "nrp", "left")
+        driving = forms.join(enrollment_rows_per_form(sources, sections), "frs_id")
+        ipk, by = prior_gpa_per_student(driving, grades, "rows"), ["nrp"]
     elif options.gpa == "per_semester":
-        ipk = prior_gpa_per_semester(driving.select("nrp", "semester"), grades).drop("grades")
-        rows = driving.join(ipk, ["nrp", "semester"], "left")
+        ipk, by = prior_gpa_per_semester(forms, grades).drop("grades"), ["nrp", "semester"]
     else:
         raise ValueError(f"unknown gpa {options.gpa!r}")
-    rows = rows.withColumn("ipk_terakhir", F.coalesce(F.col("ipk"), F.lit(0.0))).drop("ipk")
-    # Payments are reduced to one count per (student, semester) before the join, so a hot
-    # pair never travels through the shuffle more than once per map task.
     paid = count_matches(sources["pembayaran"], ["nrp", "semester"], "__payments")
-    rows = rows.join(paid, ["nrp", "semester"], "left")
-    if options.payments == "all":
-        rows = repeat_per_match(rows, "__payments", "sudah_bayar_flag")
-    elif options.payments == "distinct":
-        rows = rows.withColumn(
-            "sudah_bayar_flag", F.when(F.col("__payments").isNotNull(), 1).otherwise(0)
-        ).drop("__payments")
-    else:
+    if options.payments == "distinct":
+        paid = paid.withColumn("__payments", F.lit(1))
+    elif options.payments != "all":
         raise ValueError(f"unknown payments {options.payments!r}")
-    return rows
-
-
-def enrollment_candidates(
-    sources, dims: Dimensions, options: EnrollmentOptions = EnrollmentOptions()
-) -> DataFrame:
-    """Enrollment fact rows without keys; rows whose approval date has no calendar row are dropped."""
-    rows = enrollment_rows_before_calendar(sources, dims, options)
-    rows = lookup_calendar(rows, dims.calendar, "tanggal_disetujui", "waktu_id")
-    return rows.where(F.col("waktu_id").isNotNull()).select(*ENROLLMENT_COLUMNS[1:])
+    forms = lookup_calendar(forms, dims.calendar, "tanggal_disetujui", "waktu_id").where("waktu_id is not null")
+    forms = forms.join(ipk, by, "left").join(paid, ["nrp", "semester"], "left")
+    forms = forms.join(_student_keys(dims.student), F.col("nrp") == F.col("__s_nrp"), "left").select(
+        "frs_id", "mahasiswa_id", "waktu_id", F.coalesce("ipk", F.lit(0.0)).alias("ipk_terakhir"), "__payments"
+    )
+    actions = sources["detail_frs"].select("frs_id", "kelas_id", flag_equals("action", "DROP").alias("is_drop"))
+    rows = actions.join(forms, "frs_id").join(sections, "kelas_id", "left")
+    return repeat_per_match(rows, "__payments", "sudah_bayar_flag").select(*ENROLLMENT_COLUMNS[1:])
 
 
 def load_fact_enrollment(
@@ -181,12 +158,13 @@ def load_fact_enrollment(
 
 def enrollment_unmatched_dates(sources, dims: Dimensions) -> DataFrame:
     """Approval dates of enrollment rows that find no calendar row, with the rows lost for each."""
-    rows = enrollment_rows_before_calendar(sources, dims)
-    rows = lookup_calendar(rows, dims.calendar, "tanggal_disetujui", "waktu_id")
-    return (
-        rows.where(F.col("waktu_id").isNull())
-        .groupBy("tanggal_disetujui")
-        .agg(F.count(F.lit(1)).alias("rows_lost"))
+    forms = sources["frs"].select(F.col("id").alias("frs_id"), "nrp", "semester", "tanggal_disetujui")
+    lost = lookup_calendar(forms, dims.calendar, "tanggal_disetujui", "waktu_id").where("waktu_id is null")
+    paid = count_matches(sources["pembayaran"], ["nrp", "semester"], "__payments")
+    rows = enrollment_rows_per_form(sources, section_courses(sources, dims))
+    counted = lost.join(rows, "frs_id").join(paid, ["nrp", "semester"], "left")
+    return counted.groupBy("tanggal_disetujui").agg(
+        F.sum(F.col("rows") * F.coalesce("__payments", F.lit(1))).alias("rows_lost")
     )
 
 
@@ -198,18 +176,24 @@ def class_change_candidates(sources, dims: Dimensions) -> DataFrame:
 
     Every join's fan-out is kept and counted, including the status labels that several raw
     spellings produced. Groups with a NULL in the triple keep one row with zero measures.
-    The calendar and status keys of a group's first row (lowest date, then action) are looked up
-    after grouping, so the action rows are not multiplied by status spellings.
+
+    All versions of a course code have the same actions, so actions are counted per (student,
+    code, semester, day, action) first, a group's first row is taken from those counts, and only
+    then does each group become a row per version. The calendar and status keys of the first row
+    (lowest date, then action) are looked up last.
     """
-    d = sources["detail_frs"].select(
+    course = _course_by_code(dims.course)
+    known = course.select(F.col("__c_kode").alias("__code")).distinct()
+    sections = sources["kelas"].select(F.col("id").alias("kelas_id"), F.col("kode_mata_kuliah").alias("__code"))
+    forms = sources["frs"].select(F.col("id").alias("frs_id"), "nrp", "semester")
+    forms = forms.join(_student_keys(dims.student), F.col("nrp") == F.col("__s_nrp"), "left")
+    actions = sources["detail_frs"].select(
         "frs_id", "kelas_id", "tanggal", normalized_action("action").alias("__action")
     )
-    k = sources["kelas"].select(F.col("id").alias("__k_id"), F.col("kode_mata_kuliah").alias("__k_kode"))
-    rows = d.join(k, F.col("kelas_id") == F.col("__k_id"), "left")
-    rows = rows.join(_course_by_code(dims.course), F.col("__k_kode") == F.col("__c_kode"), "left")
-    f = sources["frs"].select(F.col("id").alias("__f_id"), "nrp", "semester")
-    rows = rows.join(f, F.col("frs_id") == F.col("__f_id"), "left")
-    rows = rows.join(_student_keys(dims.student), F.col("nrp") == F.col("__s_nrp"), "left")
+    rows = actions.join(forms.select("frs_id", "mahasiswa_id", "semester"), "frs_id", "left")
+    rows = rows.join(sections.join(known, "__code"), "kelas_id", "left")
+    group = ["mahasiswa_id", "__code", "semester"]
+    counted = rows.groupBy(*group, "tanggal", "__action").agg(F.count("*").alias("__n"))
     # Every status row whose cleaned label equals an action's multiplies that action's row.
     # The labels are few, so the multiplicity and the lowest status key per label are joined
     # after grouping instead of multiplying the action rows before it.
@@ -219,17 +203,17 @@ def class_change_candidates(sources, dims: Dimensions) -> DataFrame:
     weight = dict(
         labels.where(F.col("__label").isin("ADD", "DROP")).select("__label", "__m").collect()
     )
-    measures = [
-        F.count_if(F.col("__action") == "ADD").alias("__adds"),
-        F.count_if(F.col("__action") == "DROP").alias("__drops"),
-        F.max("sks").alias("__sks"),
-    ]
     first = F.min(
         F.struct(
             F.col("tanggal").isNull(), F.col("tanggal"), F.col("__action").isNull(), F.col("__action").alias("action")
         )
     )
-    grouped = rows.groupBy("mahasiswa_id", "mata_kuliah_id", "semester").agg(*measures, first.alias("__first"))
+    grouped = counted.groupBy(*group).agg(
+        F.coalesce(F.sum(F.when(F.col("__action") == "ADD", F.col("__n"))), F.lit(0)).alias("__adds"),
+        F.coalesce(F.sum(F.when(F.col("__action") == "DROP", F.col("__n"))), F.lit(0)).alias("__drops"),
+        first.alias("__first"),
+    )
+    grouped = grouped.join(course, F.col("__code") == F.col("__c_kode"), "left")
     grouped = grouped.withColumns(
         {"__first_tanggal": F.col("__first.tanggal"), "__first_action": F.col("__first.action")}
     )
@@ -249,7 +233,7 @@ def class_change_candidates(sources, dims: Dimensions) -> DataFrame:
         "waktu_id",
         F.when(complete, drops).otherwise(0).cast("bigint").alias("jumlah_drop"),
         F.when(complete, adds).otherwise(0).cast("bigint").alias("jumlah_add"),
-        F.when(complete, F.coalesce(F.col("__sks"), F.lit(0)) * adds)
+        F.when(complete, F.coalesce(F.col("sks"), F.lit(0)) * adds)
         .otherwise(0)
         .cast("bigint")
         .alias("sks_setelah_perubahan"),
@@ -337,47 +321,39 @@ def load_fact_approval(sources, dims: Dimensions, start_after=0) -> DataFrame:
 # ---------------------------------------------------------------- cancellation
 
 
-def cancellation_stages(sources, dims: Dimensions, requests: DataFrame | None = None):
-    """(input rows, rows with both dates, rows with both calendar keys) of the cancellation load.
+def cancellation_requests(sources, requests: DataFrame | None = None) -> DataFrame:
+    """(nrp, semester, tanggal_pengajuan, tanggal_disetujui) of each request and its form.
 
-    Dates outside the nanosecond range count as missing. The GPA is driven by the rows that
-    keep both dates.
+    Dates outside the nanosecond range count as missing.
     """
-    req = sources["pembatalan_frs"] if requests is None else requests
-    f = sources["frs"].select(
-        F.col("id").alias("__f_id"), "nrp", "semester", F.col("tanggal_disetujui").alias("__approved")
-    )
-    rows = req.select("frs_id", "tanggal_pengajuan").join(
-        f, F.col("frs_id") == F.col("__f_id"), "left"
-    )
-    rows = rows.select(
-        "nrp",
-        "semester",
-        null_outside("tanggal_pengajuan").alias("tanggal_pengajuan"),
-        null_outside("__approved").alias("tanggal_disetujui"),
-    )
-    dated = rows.where(
-        F.col("tanggal_pengajuan").isNotNull() & F.col("tanggal_disetujui").isNotNull()
-    )
+    forms = sources["frs"].select(F.col("id").alias("frs_id"), "nrp", "semester", "tanggal_disetujui")
+    rows = (sources["pembatalan_frs"] if requests is None else requests).join(forms, "frs_id", "left")
+    return rows.select("nrp", "semester", *[null_outside(c).alias(c) for c in ("tanggal_pengajuan", "tanggal_disetujui")])
+
+
+def dated_cancellations(sources, requests: DataFrame | None = None) -> DataFrame:
+    """The requests of which both dates are known."""
+    return cancellation_requests(sources, requests).dropna(subset=["tanggal_pengajuan", "tanggal_disetujui"])
+
+
+def _cancellation_days(rows: DataFrame, dims: Dimensions) -> DataFrame:
+    rows = lookup_calendar(rows, dims.calendar, "tanggal_pengajuan", "waktu_pengajuan_id")
+    return lookup_calendar(rows, dims.calendar, "tanggal_disetujui", "waktu_verifikasi_id")
+
+
+def cancellation_candidates(sources, dims: Dimensions, requests: DataFrame | None = None) -> DataFrame:
+    """Cancellation fact rows without keys; the GPA is driven by the requests that have both dates."""
+    dated = dated_cancellations(sources, requests)
     ipk = prior_gpa_per_student(dated.select("nrp", "semester"), sources["nilai_mahasiswa"])
-    keyed = dated.join(_student_keys(dims.student), F.col("nrp") == F.col("__s_nrp"), "left")
-    keyed = keyed.join(ipk, "nrp", "left")
-    keyed = lookup_calendar(keyed, dims.calendar, "tanggal_pengajuan", "waktu_pengajuan_id")
-    keyed = lookup_calendar(keyed, dims.calendar, "tanggal_disetujui", "waktu_verifikasi_id")
-    loaded = keyed.where(
-        F.col("waktu_pengajuan_id").isNotNull() & F.col("waktu_verifikasi_id").isNotNull()
-    ).select(
+    keyed = _cancellation_days(dated, dims).dropna(subset=["waktu_pengajuan_id", "waktu_verifikasi_id"])
+    keyed = keyed.join(_student_keys(dims.student), F.col("nrp") == F.col("__s_nrp"), "left")
+    return keyed.join(ipk, "nrp", "left").select(
         "mahasiswa_id",
         "waktu_pengajuan_id",
         "waktu_verifikasi_id",
         F.coalesce(F.col("ipk"), F.lit(0.0)).alias("ipk_terakhir"),
         elapsed_days("tanggal_pengajuan", "tanggal_disetujui").alias("lama_verifikasi_pembatalan"),
     )
-    return rows, dated, loaded
-
-
-def cancellation_candidates(sources, dims: Dimensions, requests: DataFrame | None = None) -> DataFrame:
-    return cancellation_stages(sources, dims, requests)[2]
 
 
 def load_fact_cancellation(sources, dims: Dimensions, start_after=0) -> DataFrame:
@@ -392,22 +368,18 @@ def load_fact_cancellation(sources, dims: Dimensions, start_after=0) -> DataFram
 def cancellation_row_audit(sources, dims: Dimensions) -> DataFrame:
     """Rows entering the cancellation load, dropped by each rule, and loaded.
 
-    Each stage contributes signed weights to one aggregation, so input = missing_date +
-    missing_calendar_key + loaded holds by construction and a stage with no rows shows 0.
+    Each request is flagged with the rule that drops it and counted in one aggregation, so
+    input = missing_date + missing_calendar_key + loaded, and a rule that drops none shows 0.
     """
-    rows, dated, loaded = cancellation_stages(sources, dims)
-    spark = rows.sparkSession
-    stages = ["input", "missing_date", "missing_calendar_key", "loaded"]
-    zero = spark.createDataFrame([(s, 0) for s in stages], "stage string, w long")
-    missing = F.col("tanggal_pengajuan").isNull() | F.col("tanggal_disetujui").isNull()
-    weighted = (
-        zero.unionByName(rows.select(F.lit("input").alias("stage"), F.lit(1).cast("long").alias("w")))
-        .unionByName(rows.where(missing).select(F.lit("missing_date").alias("stage"), F.lit(1).cast("long").alias("w")))
-        .unionByName(dated.select(F.lit("missing_calendar_key").alias("stage"), F.lit(1).cast("long").alias("w")))
-        .unionByName(loaded.select(F.lit("missing_calendar_key").alias("stage"), F.lit(-1).cast("long").alias("w")))
-        .unionByName(loaded.select(F.lit("loaded").alias("stage"), F.lit(1).cast("long").alias("w")))
-    )
-    return weighted.groupBy("stage").agg(F.sum("w").cast("bigint").alias("rows"))
+    rows = _cancellation_days(cancellation_requests(sources), dims)
+    no_date = F.col("tanggal_pengajuan").isNull() | F.col("tanggal_disetujui").isNull()
+    no_key = F.col("waktu_pengajuan_id").isNull() | F.col("waktu_verifikasi_id").isNull()
+    stages = {
+        "input": F.lit(True), "missing_date": no_date, "missing_calendar_key": ~no_date & no_key, "loaded": ~no_key
+    }
+    counts = rows.agg(*[F.count_if(flag).alias(stage) for stage, flag in stages.items()])
+    cells = [F.struct(F.lit(stage).alias("stage"), F.col(stage).alias("rows")) for stage in stages]
+    return counts.select(F.inline(F.array(*cells)))
 
 
 # ---------------------------------------------------------------- incremental

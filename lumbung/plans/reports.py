@@ -19,13 +19,14 @@ from lumbung.functions import (
 )
 from lumbung.operators.keys import pick_row
 from lumbung.operators.lookups import count_matches, repeat_per_match
-from lumbung.operators.quality import date_coverage_profile, repeated_groups
+from lumbung.operators.quality import date_coverage, repeated_groups
 from lumbung.plans.dimensions import stacked_dates
 from lumbung.plans.facts import (
     Dimensions,
     approval_candidates,
     cancellation_candidates,
     class_change_candidates,
+    dated_cancellations,
     enrollment_candidates,
     latest_log_per_form,
 )
@@ -338,15 +339,24 @@ def paid_flag_per_form(sources) -> DataFrame:
 
 def approval_date_coverage(sources, calendar: DataFrame) -> DataFrame:
     """Distinct days, first and last day of the latest logs, the calendar, and logs it lacks."""
-    latest_days = (
-        latest_log_per_form(sources["log_frs"])
-        .select(F.to_date("tanggal").alias("d"))
-        .where(F.col("d").isNotNull())
-    )
-    cal_days = calendar.select(F.col("tanggal").alias("d"))
-    missing = latest_days.join(cal_days.select(F.col("d").alias("__c")), F.col("d") == F.col("__c"), "left_anti")
-    return date_coverage_profile(
-        {"latest_log": latest_days, "calendar": cal_days, "latest_log_not_in_calendar": missing}
+    latest = latest_log_per_form(sources["log_frs"])
+    days = latest.select(F.lit("latest_log").alias("side"), F.to_date("tanggal").alias("day"))
+    return date_coverage(days, calendar, ["latest_log"]).drop("rows")
+
+
+def cancellation_date_coverage(sources, calendar: DataFrame) -> DataFrame:
+    """Days of cancellation requests and of their forms' approvals that ``calendar`` has or lacks.
+
+    Counts the requests whose dates are both known and in range, which is what the cancellation
+    fact looks up; ``requests`` is how many of them fall on a side's days.
+    """
+    dated = dated_cancellations(sources)
+    sides = F.array(
+        F.struct(F.lit("request").alias("side"), F.col("tanggal_pengajuan").alias("day")),
+        F.struct(F.lit("approval").alias("side"), F.col("tanggal_disetujui").alias("day")),
+    )
+    return date_coverage(dated.select(F.inline(sides)), calendar, ["request", "approval"]).withColumnRenamed(
+        "rows", "requests"
     )
 
 

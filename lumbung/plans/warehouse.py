@@ -12,10 +12,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumbung.operators.quality import export_audit_csv
+from lumbung.operators.quality import export_audit_csvs
 from lumbung.plans import dimensions as dims_
 from lumbung.plans import facts as facts_
 from lumbung.sources.schemas import DIMENSIONS, FACTS
+from lumbung.sources.shared import saved
 from lumbung.sources.store import Warehouse
 
 ALL_TABLES = DIMENSIONS + FACTS
@@ -58,6 +59,18 @@ def _counts(spark: SparkSession, store: Warehouse, names, before: dict | None =
     return spark.createDataFrame(rows, "table_name string, row_count bigint, rows_added bigint")
 
 
+def append_students(store: Warehouse, incoming: DataFrame, run_id: str = "") -> DataFrame:
+    """Add keyed students to the dimension, unless a key is taken: then KeyConflict, and no write.
+
+    Returns the report of `student_key_conflicts`, which the error carries as well.
+    """
+    report = saved(dims_.student_key_conflicts(store.read("dim_mahasiswa"), incoming), "student-keys")
+    if not report.where(F.col("conflict") == 1).isEmpty():
+        raise KeyConflict(report)
+    store.append("dim_mahasiswa", incoming, run_id, "load_dim_student")
+    return report
+
+
 def build_warehouse(
     spark: SparkSession,
     sources,
@@ -69,7 +82,7 @@ def build_warehouse(
     """Run the ten initial loads in dependency order; returns rows per table.
 
     Fails when any target already holds rows. The course cleaning audit is written as one CSV
-    folder per cleaned column under ``audit_dir`` when given.
+    file per changed column under ``audit_dir`` when given.
     """
     run_id = run_id or uuid.uuid4().hex
     store.require_empty(ALL_TABLES)
@@ -79,17 +92,12 @@ def build_warehouse(
         run_id,
         "load_dim_advisor",
     )
-    incoming = dims_.load_dim_student(sources["mahasiswa"], sources["jurusan"], sources["dosen_wali"])
-    existing = store.read("dim_mahasiswa")
-    if store.row_count("dim_mahasiswa") > 0:
-        report = dims_.student_key_conflicts(existing, incoming)
-        if not report.where(F.col("conflict") == 1).isEmpty():
-            raise KeyConflict(report)
-    store.append("dim_mahasiswa", incoming, run_id, "load_dim_student")
+    append_students(
+        store, dims_.load_dim_student(sources["mahasiswa"], sources["jurusan"], sources["dosen_wali"]), run_id
+    )
     if audit_dir is not None:
         audit = dims_.course_cleaning_audit(sources["mata_kuliah"], sources["kelas"])
-        for column in ("nama", "nama_kelas", "dosen"):
-            export_audit_csv(audit.where(F.col("column_name") == column), audit_dir, column)
+        export_audit_csvs(audit, audit_dir, dims_.CLEANED_COURSE_COLUMNS)
     store.append(
         "dim_mata_kuliah",
         dims_.load_dim_course(
