@@ -34,6 +34,7 @@ from lumbung.operators.quality import export_audit_csvs, profile_table
 from lumbung.plans import dimensions as D
 from lumbung.plans import facts as FA
 from lumbung.plans import reports as R
+from lumbung.plans import rosters, students
 from lumbung.plans.warehouse import build_warehouse as _build_warehouse
 from lumbung.session import checkpoint_dir
 from lumbung.sources.schemas import SOURCE_TABLES
@@ -348,6 +349,29 @@ def validate_source_tables(spark, source_dir) -> DataFrame:
     return out
 
 
+# ---------------------------------------------------------------- planning
+
+
+def class_roster(spark, source_dir) -> DataFrame:
+    return rosters.class_roster(_sources(spark, source_dir))
+
+
+def exam_clash_pairs(spark, source_dir) -> DataFrame:
+    return rosters.exam_clash_pairs(_sources(spark, source_dir))
+
+
+def section_fill_dates(spark, source_dir) -> DataFrame:
+    return rosters.section_fill_dates(_sources(spark, source_dir))
+
+
+def form_lifecycle(spark, source_dir) -> DataFrame:
+    return students.form_lifecycle(_sources(spark, source_dir))
+
+
+def intake_retention(spark, source_dir) -> DataFrame:
+    return students.intake_retention(_sources(spark, source_dir))
+
+
 # ---------------------------------------------------------------- column functions
 
 

@@ -409,22 +409,27 @@ def read_high_water_mark(
 
 
 def append_new_facts(
-    fact: DataFrame, candidates: DataFrame, key: str, columns: list[str]
+    fact: DataFrame, candidates: DataFrame, key: str, columns: list[str], loaded_by: list[str] = FACT_KEY
 ) -> tuple[DataFrame, DataFrame]:
-    """(appended rows, next state): candidates whose (student, course, date) key is not loaded.
+    """(appended rows, next state): candidates whose ``loaded_by`` columns match no loaded row.
 
     The key match is NULL-safe; repeated candidates all append, numbered after the fact's
     highest key in order of the other columns.
     """
-    fresh = anti_join_null_safe(candidates, fact, FACT_KEY)
+    fresh = anti_join_null_safe(candidates, fact, loaded_by)
     appended = _key_in_order(fresh, key, columns[1:], max_key(fact, key))
     return appended, fact.select(*columns).unionByName(appended)
 
 
-def refresh_fact_enrollment(fact: DataFrame, sources, dims: Dimensions):
-    return append_new_facts(
-        fact, enrollment_candidates(sources, dims), "pengambilan_kelas_id", ENROLLMENT_COLUMNS
-    )
+def refresh_fact_enrollment(fact: DataFrame, sources, dims: Dimensions, by_action: bool = False):
+    """(appended rows, next state) of the enrollment fact.
+
+    With ``by_action`` an add and a drop of one student, course version and day are loaded
+    separately, so a drop that comes after its add was loaded is not lost.
+    """
+    loaded_by = [*FACT_KEY, "is_drop"] if by_action else FACT_KEY
+    candidates = enrollment_candidates(sources, dims)
+    return append_new_facts(fact, candidates, "pengambilan_kelas_id", ENROLLMENT_COLUMNS, loaded_by)
 
 
 def refresh_fact_class_change(fact: DataFrame, sources, dims: Dimensions):

@@ -500,3 +500,93 @@ from {table}"""
 
 
 VALIDATE_SOURCE_TABLES = " union all ".join(_profile(t, s) for t, s in SOURCE_SCHEMAS.items())
+
+
+# ---------------------------------------------------------------- planning
+
+_SEAT_ACTIONS = f"""
+acts as (
+  select d.kelas_id, f.semester, f.nrp, d.tanggal, upper({strip('d.action')}) = 'DROP' as gone
+  from detail_frs d join frs f on d.frs_id = f.id
+  where d.kelas_id is not null and f.nrp is not null and f.tanggal_disetujui is not null
+    and upper({strip('d.action')}) in ('ADD', 'DROP')
+)
+"""
+
+_SEATS = f"""
+{_SEAT_ACTIONS},
+seats as (
+  select kelas_id, semester, nrp, tanggal from (
+    select *, row_number() over (partition by kelas_id, semester, nrp
+                                 order by tanggal desc nulls first, gone desc) as rn
+    from acts)
+  where rn = 1 and not gone
+)
+"""
+
+CLASS_ROSTER = f"""
+with {_SEATS}, students as ({DIM_MAHASISWA})
+select s.kelas_id, s.semester, s.nrp, m.nama, s.tanggal from seats s left join students m on s.nrp = m.nrp
+"""
+
+EXAM_CLASH_PAIRS = f"""
+with {_SEATS},
+taken as (
+  select distinct s.semester, s.nrp, upper({strip('k.kode_mata_kuliah')}) as course
+  from seats s join kelas k on s.kelas_id = k.id where k.kode_mata_kuliah is not null
+)
+select a.semester, a.course as course_a, b.course as course_b, count(*)::bigint as students
+from taken a join taken b on a.semester = b.semester and a.nrp = b.nrp and a.course < b.course
+group by all
+"""
+
+# A student holds a seat at the end of a day if the last action up to it is an add.
+SECTION_FILL_DATES = f"""
+with {_SEAT_ACTIONS},
+days as (select distinct kelas_id, semester, tanggal as day from acts where tanggal is not null),
+state as (
+  select d.kelas_id, d.semester, d.day, a.nrp, arg_max(not a.gone, a.tanggal::varchar || a.gone::int) as seated
+  from days d join acts a on d.kelas_id = a.kelas_id and d.semester = a.semester and a.tanggal <= d.day
+  group by all
+),
+held as (select kelas_id, semester, day, count(*) filter (where seated) as n from state group by all)
+select h.kelas_id, h.semester, k.kapasitas, max(n)::bigint as peak_students,
+       min(day) filter (where n = top) as peak_date, min(day) filter (where n >= k.kapasitas) as full_date
+from (select *, max(n) over (partition by kelas_id, semester) as top from held) h
+left join kelas k on h.kelas_id = k.id
+group by h.kelas_id, h.semester, k.kapasitas
+"""
+
+FORM_LIFECYCLE = f"""
+with {LATEST_LOG}
+select *, floor(epoch_us(approved_at - first_logged_at) / 86400000000)::bigint as days_to_approval
+from (
+  select f.id as frs_id, f.nrp, f.semester,
+         (select min(tanggal) from log_frs l where l.frs_id = f.id) as first_logged_at,
+         (select min(tanggal) from log_frs l where l.frs_id = f.id and upper(status) = 'DISETUJUI') as approved_at,
+         coalesce((select case when upper(l.status) = 'DISETUJUI' then 1 else 0 end from latest l where l.frs_id = f.id), 0)
+           as is_frs_disetujui,
+         (select min(tanggal) from detail_frs d where d.frs_id = f.id) as first_action_date,
+         (select min(tanggal_bayar) from pembayaran p where p.nrp = f.nrp and p.semester = f.semester) as paid_date,
+         (select min(tanggal_pengajuan) from pembatalan_frs b where b.frs_id = f.id) as cancel_requested_date
+  from frs f)
+"""
+FORM_LIFECYCLE = f"""
+select frs_id, nrp, semester, first_logged_at, approved_at, is_frs_disetujui, days_to_approval,
+       first_action_date, paid_date, cancel_requested_date
+from ({FORM_LIFECYCLE})
+"""
+
+INTAKE_RETENTION = f"""
+with students as ({DIM_MAHASISWA}),
+seen as (select distinct nrp, semester from frs where nrp is not null),
+began as (
+  select s.nrp, m.nama_jurusan, min(s.semester) as intake
+  from seen s left join students m on s.nrp = m.nrp group by all
+)
+select b.nama_jurusan, b.intake, t.semester, count(*)::bigint as intake_students,
+       count(s.nrp)::bigint as registered_students, count(s.nrp) / count(*) as retention
+from began b join (select distinct semester from frs) t on t.semester >= b.intake
+left join seen s on s.nrp = b.nrp and s.semester = t.semester
+group by b.nama_jurusan, b.intake, t.semester
+"""

@@ -137,14 +137,12 @@ def refresh_warehouse(
     as_of: dt.date,
     run_id: str,
     before: dict[str, int] | None = None,
-    fact_dimensions: facts_.Dimensions | None = None,
 ) -> DataFrame:
     """Run the eight incremental loads; returns rows per table and rows added by the run.
 
     A step already committed by ``run_id`` is skipped, so calling again with the same run id
     after a stop resumes where the run ended; additions are counted against the state before
-    the run's first commit. Facts look keys up in the refreshed dimensions unless
-    ``fact_dimensions`` is given.
+    the run's first commit. Facts look keys up in the dimensions that the run has just written.
     """
     before = before or {name: store.rows_before_run(name, run_id) for name in REFRESHED_TABLES}
 
@@ -190,7 +188,7 @@ def refresh_warehouse(
     step("dim_waktu", "refresh_dim_date", new_dates, "append")
 
     def dims() -> facts_.Dimensions:
-        return fact_dimensions or warehouse_dimensions(store)
+        return warehouse_dimensions(store)
 
     step(
         "fact_pengambilan_kelas",

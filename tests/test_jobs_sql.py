@@ -67,6 +67,11 @@ CASES = [
     (jobs.action_status_lookup, report_sql.ACTION_STATUS_LOOKUP),
     (jobs.fact_key_coverage, report_sql.FACT_KEY_COVERAGE),
     (jobs.validate_source_tables, report_sql.VALIDATE_SOURCE_TABLES),
+    (jobs.class_roster, report_sql.CLASS_ROSTER),
+    (jobs.exam_clash_pairs, report_sql.EXAM_CLASH_PAIRS),
+    (jobs.section_fill_dates, report_sql.SECTION_FILL_DATES),
+    (jobs.form_lifecycle, report_sql.FORM_LIFECYCLE),
+    (jobs.intake_retention, report_sql.INTAKE_RETENTION),
 ]
 
 
