@@ -31,6 +31,7 @@ from lumbung.operators.lookups import (
 )
 from lumbung.operators.measures import prior_gpa_per_semester, prior_gpa_per_student
 from lumbung.sources.schemas import WAREHOUSE_SCHEMAS
+from lumbung.sources.shared import saved
 
 ENROLLMENT_COLUMNS = [f.name for f in WAREHOUSE_SCHEMAS["fact_pengambilan_kelas"].fields]
 CLASS_CHANGE_COLUMNS = [f.name for f in WAREHOUSE_SCHEMAS["fact_perubahan_kelas"].fields]
@@ -67,8 +68,12 @@ class EnrollmentOptions:
 
 
 def _key_in_order(df: DataFrame, key: str, columns: list[str], start_after=0) -> DataFrame:
-    """Prepend consecutive keys in ascending order of all the other output columns."""
-    return assign_surrogate_keys(df.select(*columns), key, nulls_last(*columns), start_after)
+    """Prepend consecutive keys in ascending order of all the other output columns.
+
+    The rows are saved before they are sorted: a sort reads its input twice, once to find the
+    ranges of its partitions, and would run the fact's joins again.
+    """
+    return assign_surrogate_keys(saved(df.select(*columns), "unsorted"), key, nulls_last(*columns), start_after)
 
 
 def _student_keys(dim_student: DataFrame) -> DataFrame:
