@@ -32,6 +32,10 @@ WORDS = re.compile(r"[^\W\d_]+")
 def word_parts(text: str | None) -> list[str]:
     """Lower-case words of a text; long words come in several parts."""
     words = WORDS.findall((text or "").lower())
+    if not "".join(words).isalpha():
+        # Number signs such as a half or a circled two are no letters.
+        words = ["".join(c if c.isalpha() else " " for c in w) for w in words]
+        words = " ".join(words).split()
     if max(map(len, words), default=0) < PART:
         return words
     return [w[i : i + PART] for w in words for i in range(0, len(w), PART)]
@@ -127,7 +131,7 @@ class LanguageModel:
                     names=["label", "piece", "uses"],
                 )
 
-        sample = labelled_sample(docs, "lang", rows)
+        sample = labelled_sample(docs, docs, "lang", rows)
         found = sample.repartition("label").mapInArrow(counts, "label string, piece long, uses double")
         # At most one row for each language and piece of the vocabulary.
         uses = found.groupBy("label", "piece").agg(F.sum("uses").alias("uses")).toPandas()

@@ -51,14 +51,20 @@ def budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping, total: i
     At each level siblings are raised together, in proportion to their weights, until the budget
     of their parent is used; those that reach their capacity stop there. The capacity of an
     inner node is that of its leaves, so a shortage reaches an ancestor's siblings only when the
-    whole subtree is full. Nulls are a name like any other.
+    whole subtree is full. Nulls are a name like any other. A weight of 0 leaves a name out: its
+    leaves have no capacity.
     """
+
+    def weight_of(level: str) -> Column:
+        pairs = [F.lit(x) for name, weight in weights.get(level, {}).items() for x in (name, float(weight))]
+        return F.coalesce(F.create_map(*pairs)[F.col(level)], F.lit(1.0)) if pairs else F.lit(1.0)
+
+    left_out = F.array_contains(F.array(*map(weight_of, levels)), 0.0)
+    leaves = leaves.withColumn("capacity", F.when(left_out, 0).otherwise(F.col("capacity")))
     shared = leaves.withColumn("__budget", F.lit(float(total)))
     for depth, level in enumerate(levels):
         parent, node = list(levels[:depth]), list(levels[: depth + 1])
-        named = weights.get(level, {})
-        pairs = [F.lit(x) for pair in named.items() for x in pair]
-        weight = F.coalesce(F.create_map(*pairs)[F.col(level)], F.lit(1.0)) if pairs else F.lit(1.0)
+        weight = F.when(weight_of(level) == 0, 1.0).otherwise(weight_of(level))
         nodes = (
             shared.groupBy(*node)
             .agg(F.sum("capacity").cast("double").alias("__room"), F.first("__budget").alias("__b"))

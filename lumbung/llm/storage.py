@@ -1,26 +1,5 @@
 """Intermediate tables in the folder that all executors share."""
 
-from __future__ import annotations
+from lumbung.sources.shared import new_folder, saved
 
-import uuid
-
-from pyspark.sql import DataFrame
-
-from lumbung.session import checkpoint_dir
-
-
-def new_folder(spark, name: str) -> str:
-    """A path below the session's checkpoint folder that no other run uses."""
-    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet to the shared folder and read it back.
-
-    The result has no lineage before the written files, so a lost executor costs only its own
-    tasks, and the planner sees the table's real size.
-    """
-    spark = df.sparkSession
-    path = new_folder(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["new_folder", "saved"]

@@ -249,9 +249,7 @@ class ToxicityModel:
 
         Without labelled documents every text has the same low score.
         """
-        known = labels.where("toxic is not null").groupBy(F.col("doc_id").alias("__doc")).agg(F.max("toxic").alias("__toxic"))
-        labelled = docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("__doc"))
-        sample = labelled_sample(labelled, "__toxic", rows)
+        sample = labelled_sample(docs, labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "toxic", rows)
         terms = learned_terms(sample)
         ordinary = ordinary_spellings(sample, terms) if terms else []
         keep = with_text_results(sample, lambda: _measure(terms, ordinary), "x array<double>", ("label",))

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from lumbung.llm import fingerprints, languages, links, mixture, near_duplicates, pieces, quality
-from lumbung.llm import repeated_text, sharding, token_files, toxicity
+from lumbung.llm import repeated_text, samples, sharding, token_files, toxicity
 from lumbung.llm.storage import new_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, shard string"
@@ -304,3 +304,25 @@ def test_pieces_match_the_reference_encoder(docs, rows):
     transducer = pieces.PieceTransducer.compiled(PIECES)
     for text in ("日本 🎉", "a" * 300, " x  y ", "tab\tend\n"):
         assert transducer.encode(text) == model.encode(text) and transducer.decode(transducer.encode(text)) == text
+
+
+def test_budgets_equal_filling_by_hand_and_a_weight_of_0_leaves_a_name_out(spark):
+    leaves = [("a", "x", 100), ("a", "y", 1000), ("b", "x", 1000), ("b", "y", 50), ("c", "x", 500), (None, "x", 10)]
+    leaves = spark.createDataFrame(leaves, "lang string, source string, capacity long")
+    weights = {"lang": {"a": 3.0, "b": 1.0, "c": 0}, "source": {"y": 0.5}}
+    found = {(r.lang, r.source): r.budget for r in mixture.budgets(leaves, ["lang", "source"], weights, 810).collect()}
+    # Nothing for c; 10 fill the unnamed language; 600 and 200 for a and b; x of a and y of b are full.
+    expected = {("a", "x"): 100, ("a", "y"): 500, ("b", "x"): 150, ("b", "y"): 50, ("c", "x"): 0, (None, "x"): 10}
+    assert found == pytest.approx(expected)
+
+
+def test_only_letters_make_a_language(spark):
+    assert languages.word_parts("½ ② 12 _ !") == [] and languages.word_parts("a½b Cd") == ["a", "b", "cd"]
+
+
+def test_samples_take_the_first_hashes_of_each_label(spark):
+    rows = [(i, f"text {i}", i % 3 if i % 7 else None, "old") for i in range(500)]
+    docs = spark.createDataFrame([*rows, rows[5], (None, "t", 1, "old")], "doc_id long, text string, kind int, label string")
+    found = samples.labelled_sample(docs, docs, "kind", 20).toPandas()
+    assert set(found["label"]) == {0, 1, 2} and found.drop_duplicates().groupby("label").size().eq(20).all()
+    assert not {int(t.split()[1]) for t in found["text"]} & {i for i in range(500) if zlib.crc32(str(i).encode()) % 4 == 2}
