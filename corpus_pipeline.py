@@ -19,8 +19,11 @@ from lumbung.llm.storage import saved
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that do not score as toxic."""
     model = toxicity.ToxicityModel.learned(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scored = toxicity.with_toxicity(docs.drop("score"), model, [c for c in docs.columns if c != "score"])
-    return scored.where(F.col("score") < toxicity.THRESHOLD).select(*[c for c in docs.columns if c != "score"])
+    # The score gets a name of its own among the columns of the documents.
+    names = {c: f"__{i}" if c != "text" else c for i, c in enumerate(docs.columns)}
+    scored = toxicity.with_toxicity(docs.withColumnsRenamed(names), model, list(names.values()))
+    kept = scored.where(F.col("score") < toxicity.THRESHOLD)
+    return kept.select(*[F.col(new).alias(c) for c, new in names.items()])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
