@@ -37,7 +37,7 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _TERM_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 else 32 for b in range(256)
 )
-PACK_WORDS = 1 << 20
+PACK_WORDS = 1 << 18
 SLICE = 1024
 BLOCK = 256
 _NO_ID = np.iinfo(np.int64).max
