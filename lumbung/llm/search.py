@@ -40,6 +40,8 @@ _TERM_BYTES = bytes(
 PACK_WORDS = 1 << 18
 SLICE = 1024
 BLOCK = 256
+# Packs are large rows: writers and readers hold a few at a time, not a whole file's.
+ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 _NO_ID = np.iinfo(np.int64).max
 
 # doc_ids are ordered by slice. Groups are the (slice, term, tf) that occur, in that order; ends are
@@ -124,7 +126,8 @@ def build_index(
         if lengths:
             yield flush()
 
-    texts.mapInArrow(packs, PACK).write.option("compression", "zstd").parquet(path)
+    written = texts.mapInArrow(packs, PACK).write.options(**ROW_GROUPS).option("compression", "zstd")
+    written.parquet(path)
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
