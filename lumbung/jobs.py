@@ -34,7 +34,7 @@ from lumbung.operators.quality import export_audit_csvs, profile_table
 from lumbung.plans import dimensions as D
 from lumbung.plans import facts as FA
 from lumbung.plans import reports as R
-from lumbung.plans import rosters, students
+from lumbung.plans import quarantine, rosters, students
 from lumbung.plans.warehouse import build_warehouse as _build_warehouse
 from lumbung.session import checkpoint_dir
 from lumbung.sources.schemas import SOURCE_TABLES
@@ -368,6 +368,15 @@ def form_lifecycle(spark, source_dir) -> DataFrame:
     return students.form_lifecycle(_sources(spark, source_dir))
 
 
+def quarantine_unloaded_rows(spark, source_dir, folder: str | None = None) -> DataFrame:
+    """Rows that no fact has, counted per form and reason, and written whole to ``folder``.
+
+    Without ``folder`` they go to a fresh one under the session's checkpoint folder.
+    """
+    s = _sources(spark, source_dir)
+    return quarantine.quarantine_unloaded_rows(s, dimensions(s).calendar, folder or new_folder(spark, "quarantine"))
+
+
 def intake_retention(spark, source_dir) -> DataFrame:
     return students.intake_retention(_sources(spark, source_dir))
 

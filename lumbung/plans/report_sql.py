@@ -22,7 +22,7 @@ from lumbung.plans.sql import (
     FACT_PERUBAHAN_KELAS,
     LATEST_LOG,
 )
-from lumbung.plans.sql_text import capitalize, compact, email, label, punctuate, strip, title
+from lumbung.plans.sql_text import capitalize, compact, email, in_range, label, punctuate, strip, title
 from lumbung.sources.schemas import SOURCE_SCHEMAS
 
 ENROLLMENT_CREDITS_BY_DEPARTMENT_SEMESTER = f"""
@@ -590,3 +590,25 @@ from began b join (select distinct semester from frs) t on t.semester >= b.intak
 left join seen s on s.nrp = b.nrp and s.semester = t.semester
 group by b.nama_jurusan, b.intake, t.semester
 """
+
+QUARANTINE_UNLOADED_ROWS = f"""
+with {LATEST_LOG}, days as ({DIM_WAKTU}),
+r as (
+  select 'detail_frs' as table_name, d.frs_id, f.id is null as missing, f.tanggal_disetujui as a, f.tanggal_disetujui as b
+  from detail_frs d left join frs f on d.frs_id = f.id
+  union all
+  select 'frs', f.id, l.frs_id is null, l.tanggal::date, l.tanggal::date from frs f left join latest l on l.frs_id = f.id
+  union all
+  select 'pembatalan_frs', p.frs_id, f.id is null, p.tanggal_pengajuan, f.tanggal_disetujui
+  from pembatalan_frs p left join frs f on p.frs_id = f.id
+),
+reasons as (
+  select table_name, frs_id, case
+    when missing then if(table_name = 'frs', 'no log', 'no form')
+    when {in_range('a')} is null or {in_range('b')} is null then 'no date'
+    when a not in (select tanggal from days) or b not in (select tanggal from days) then 'no calendar day'
+  end as reason
+  from r
+)
+select table_name, frs_id, reason, count(*)::bigint as rows from reasons where reason is not null group by all
+"""

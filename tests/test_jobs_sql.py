@@ -72,6 +72,7 @@ CASES = [
     (jobs.section_fill_dates, report_sql.SECTION_FILL_DATES),
     (jobs.form_lifecycle, report_sql.FORM_LIFECYCLE),
     (jobs.intake_retention, report_sql.INTAKE_RETENTION),
+    (jobs.quarantine_unloaded_rows, report_sql.QUARANTINE_UNLOADED_ROWS),
 ]
 
 
