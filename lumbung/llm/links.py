@@ -34,7 +34,7 @@ def text_key(text: str = "text") -> Column:
 
 
 def band_keys(rows: np.ndarray, size: int) -> np.ndarray:
-    """Hashes of consecutive groups of ``size`` places of 32-bit signatures, a column per band."""
+    """Hashes of consecutive groups of ``size`` places of unsigned signatures, a column per band."""
     out = []
     for i in range(0, rows.shape[1] - size + 1, size):
         h = np.full(len(rows), i + 1, np.uint64)

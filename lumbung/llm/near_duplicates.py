@@ -93,8 +93,12 @@ class Frequencies:
 
 
 def sampled(texts: list[bytes], frequencies: Frequencies) -> np.ndarray:
-    """The draws of each text, one column per hash function; zeros for a text without words."""
-    out = np.zeros((len(texts), len(_FACTORS)), np.float32)
+    """The draws of each text, one column per hash function; zeros for a text without words.
+
+    A draw holds its value and the hash of the run drawn. In long texts many runs share an entry of
+    the tables; of those with the same value the run with the smallest hash is drawn.
+    """
+    out = np.zeros((len(texts), len(_FACTORS)), np.int64)
     for a, b in slices(texts):
         runs, counts, n = counted_runs(texts[a:b])
         rows = a + np.flatnonzero(n)
@@ -104,10 +108,13 @@ def sampled(texts: list[bytes], frequencies: Frequencies) -> np.ndarray:
         log_weight = np.log(counts.astype(np.float32) * frequencies(runs))
         low = (runs >> np.uint64(32)).astype(np.uint32)
         for i in range(len(_FACTORS)):
-            at = (low * _FACTORS[i] + _SHIFTS[i]) >> np.uint32(32 - TABLE_BITS)
+            own = low * _FACTORS[i] + _SHIFTS[i]
+            at = own >> np.uint32(32 - TABLE_BITS)
             beta = _BETA[at]
             step = np.floor(log_weight * _INVERSE_R[at] + beta) - beta
-            out[rows, i] = np.minimum.reduceat(_LOG_C[at] - _R[at] * step, starts)
+            value = (_LOG_C[at] - _R[at] * step).view(np.int32)
+            value ^= (value >> 31) & 0x7FFFFFFF  # integers in the order of the numbers
+            out[rows, i] = np.minimum.reduceat((value.astype(np.int64) << 32) | own, starts)
     return out
 
 
@@ -135,7 +142,7 @@ def near_duplicate_classes(
         def keyed(texts):
             data = [encoded(t) for t in texts]
             draws = sampled(data, frequencies)
-            keys = band_keys(draws.view(np.uint32), ROWS)
+            keys = band_keys(draws.view(np.uint64), ROWS)
             return {"bands": [k if d.any() else [] for k, d in zip(keys, draws)]}
 
         return keyed
@@ -146,14 +153,18 @@ def near_duplicate_classes(
 
 
 def without_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The rows of ``docs`` with one row of each class, that with the smallest doc_id."""
+    """The rows of ``docs`` with one row of each class, that with the smallest doc_id.
+
+    Of rows with the same id and text, the one with the smallest hash of all columns stays.
+    """
     classes = near_duplicate_classes(docs, similarity)
     kept = classes.where("node = class_node").select(
         F.col("class_id").alias("__id"), F.col("node").alias("__kept")
     ).distinct()
     own = docs.withColumn("__node", text_key())
     same = (F.col("__node") == F.col("__kept")) & F.col("doc_id").eqNullSafe(F.col("__id"))
-    first = Window.partitionBy("__node", "doc_id").orderBy("doc_id")
+    hashed = F.xxhash64(*[F.col(c) for c, kind in docs.dtypes if "map<" not in kind])
+    first = Window.partitionBy("__node", "doc_id").orderBy(hashed)
     rows = own.join(kept, same, "left_semi").withColumn("__row", F.row_number().over(first))
     return rows.where("__row = 1").select(*docs.columns)
 
