@@ -24,21 +24,19 @@ from lumbung.llm.samples import held_out, labelled_sample
 VOCABULARY = "piece_bpe_32k.model"
 SAMPLE_ROWS = 1500
 ROUNDS = 3
-PART = 24
+RESCALE = 16  # letters after which the sums of a forward pass are scaled
 UNKNOWN = "und"
 WORDS = re.compile(r"[^\W\d_]+")
 
 
-def word_parts(text: str | None) -> list[str]:
-    """Lower-case words of a text; long words come in several parts."""
+def letter_words(text: str | None) -> list[str]:
+    """Lower-case words of a text."""
     words = WORDS.findall((text or "").lower())
     if not "".join(words).isalpha():
         # Number signs such as a half or a circled two are no letters.
         words = ["".join(c if c.isalpha() else " " for c in w) for w in words]
         words = " ".join(words).split()
-    if max(map(len, words), default=0) < PART:
-        return words
-    return [w[i : i + PART] for w in words for i in range(0, len(w), PART)]
+    return words
 
 
 def read_pieces(vocabulary: str) -> list[str]:
@@ -63,41 +61,56 @@ class Lattice:
         for end in range(1, size + 1):
             for begin in range(max(0, end - self.longest), end):
                 missing = 0 if end - begin == 1 else -1
-                found = np.fromiter((find(w[begin:end], missing) for w in words), np.int64, len(words))
-                if found.max() >= 0:
-                    yield begin, end, found
+                found = [find(w[begin:end], missing) for w in words]
+                if max(found) >= 0:
+                    yield begin, end, np.array(found)
 
     def forward(self, words: list[str], table: np.ndarray) -> np.ndarray:
-        """Log-probabilities of ``words`` under each column of ``table``, whose last row is 0."""
-        out = np.empty((len(words), table.shape[1]))
+        """Log-probabilities of ``words`` under each column of ``table``, whose last row is 0.
+
+        Only the sums that a piece can still reach are held, and they are scaled every few letters,
+        so words may have any length.
+        """
+        out = np.zeros((len(words), table.shape[1]))
         by_size = defaultdict(list)
         for i, word in enumerate(words):
             by_size[len(word)].append(i)
+        held = max(self.longest, RESCALE) + 1
         for size, at in by_size.items():
-            sums = np.zeros((size + 1, len(at), table.shape[1]))
+            sums = np.zeros((min(size + 1, held), len(at), table.shape[1]))
             sums[0] = 1
+            reached = 0
             for begin, end, found in self.arcs([words[i] for i in at]):
-                sums[end] += sums[begin] * table[found]
-            out[at] = np.log(sums[size])
+                if end > reached:
+                    if reached and reached % RESCALE == 0:
+                        top = sums[reached % held].copy()
+                        out[at] += np.log(top)
+                        sums /= top
+                    sums[end % held] = 0
+                    reached = end
+                sums[end % held] += sums[begin % held] * table[found]
+            out[at] += np.log(sums[size % held])
         return out
 
     def expected(self, words: Counter, weights: np.ndarray) -> np.ndarray:
         """Expected uses of each piece in ``words``, given the present probabilities."""
         counts = np.zeros(len(weights))
+        logs = np.log(weights, out=np.full(len(weights), -np.inf), where=weights > 0)
         by_size = defaultdict(list)
         for word in words:
             by_size[len(word)].append(word)
         for size, group in by_size.items():
             arcs = list(self.arcs(group))
-            ahead, behind = np.zeros((size + 1, len(group))), np.zeros((size + 1, len(group)))
-            ahead[0] = behind[size] = 1
+            ahead, behind = np.full((2, size + 1, len(group)), -np.inf)
+            ahead[0] = behind[size] = 0
             for begin, end, found in arcs:
-                ahead[end] += ahead[begin] * weights[found]
-            for begin, end, found in sorted(arcs, key=lambda a: -a[1]):
-                behind[begin] += behind[end] * weights[found]
-            share = np.array([words[w] for w in group]) / ahead[size]
+                ahead[end] = np.logaddexp(ahead[end], ahead[begin] + logs[found])
+            for begin, end, found in reversed(arcs):
+                behind[begin] = np.logaddexp(behind[begin], behind[end] + logs[found])
+            times = np.array([words[w] for w in group])
             for begin, end, found in arcs:
-                np.add.at(counts, found, ahead[begin] * weights[found] * behind[end] * share)
+                share = np.exp(ahead[begin] + logs[found] + behind[end] - ahead[size])
+                np.add.at(counts, found, share * times)
         return counts
 
 
@@ -117,7 +130,7 @@ class LanguageModel:
             words: dict[str, Counter] = defaultdict(Counter)
             for batch in batches:
                 for text, label in zip(*(c.to_pylist() for c in batch.columns)):
-                    words[label].update(word_parts(text))
+                    words[label].update(letter_words(text))
             for label, found in words.items():
                 sizes = np.array([1, *map(len, pieces), 0])
                 weights = np.where(sizes > 0, 0.02 ** np.sqrt(sizes), 0.0)
@@ -151,7 +164,7 @@ class LanguageModel:
             if len(places) > 600_000:
                 places.clear()
                 scores = scores[:0]
-            words = [word_parts(t) for t in texts]
+            words = [letter_words(t) for t in texts]
             new = list({w for ws in words for w in ws if w not in places})
             if new and self.languages:
                 places.update(zip(new, range(len(scores), len(scores) + len(new))))
