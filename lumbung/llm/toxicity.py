@@ -1,7 +1,7 @@
 """Toxicity scores from a lexicon that also catches misspelled terms.
 
 The lexicon holds terms that are common in toxic documents of a bounded labelled sample and rare
-in clean ones: whole words, and stems that take many endings. Words are run through the product
+in clean ones, as stems that may take any ending. Words are run through the product
 of the lexicon's trie and a Levenshtein automaton, built as far as words reach it, so every term
 within one edit is found in one pass over a word's letters. Ordinary spellings that happen to lie
 one edit from a term are learned from the clean documents and do not count as misspelled.
@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 
 from lumbung.llm.batches import Memo, with_text_results
 from lumbung.llm.samples import held_out, labelled_sample
+from lumbung.llm.storage import saved
 
 SAMPLE_ROWS = 4000
 THRESHOLD = 0.3
-SHORTEST, LONGEST = 4, 12
+SHORTEST, STEP = 4, 12
 FUZZY_LENGTH = 5  # shorter terms must match exactly
-LEXICON_SIZE = 2000
 CHANCE = 1e-8  # of a term that is no mark of toxicity
 WINDOW = 6
 QUOTES = frozenset("\"'“”„«»‘’`")
@@ -134,51 +134,74 @@ class Lexicon:
         return best and best[:2]
 
 
+def _beginnings(words: DataFrame, shortest: int, longest: int, least: float) -> DataFrame:
+    """Beginnings of words, of ``shortest`` to ``longest`` letters, that toxic documents use often.
+
+    ``toxic`` and ``clean`` count the distinct words before them. ``several`` tells whether more
+    than one word begins so; otherwise all longer beginnings have the same counts.
+    """
+    lengths = F.sequence(F.lit(shortest), F.least(F.char_length("word"), F.lit(longest)))
+    begin = F.explode(F.transform(lengths, lambda n: F.substring("word", F.lit(1), n))).alias("begin")
+    code = F.xxhash64("word").alias("code")
+    return (
+        words.select("toxic", "before", code, begin)
+        .groupBy("begin", "before")
+        .agg(
+            F.max("toxic").alias("toxic"), F.max(~F.col("toxic")).alias("clean"),
+            F.min("code").alias("low"), F.max("code").alias("high"),
+        )
+        .groupBy("begin")
+        .agg(
+            F.count_if("toxic").alias("toxic"), F.count_if("clean").alias("clean"),
+            (F.min("low") != F.max("high")).alias("several"),
+        )
+        .where(F.col("toxic") >= least)
+    )
+
+
 def learned_terms(sample: DataFrame) -> list[str]:
-    """Words and stems of the sample that mark toxic documents.
+    """Stems of words of the sample that mark toxic documents.
 
     Beginnings of words are counted by the distinct words before them, so copies of a document
     count once. Of those that hardly occur in clean documents each is extended for as long as it
     keeps nine tenths of its count. A term's count must be too high for a word that falls on
-    toxic and clean documents by chance.
+    toxic and clean documents by chance. Longer beginnings are only counted for words whose
+    shorter ones are frequent, so words may have any length.
     """
-    words = F.split(F.lower("text"), r"[\s\p{P}\p{S}]+")
-    word, before = F.substring("pair.w", 1, LONGEST), F.col("pair.before")
-    pairs = F.arrays_zip(words.alias("w"), F.concat(F.array(F.lit("")), words).alias("before"))
-    lengths = F.sequence(F.lit(SHORTEST), F.char_length("word"))
     toxic = F.col("label") == 1
     share = sample.agg(F.avg(toxic.cast("double"))).first()[0] or 0.0
     if not 0 < share < 1:
         return []
-    least = np.log(CHANCE) / np.log(share)
-    rows = (
-        sample.select("label", F.explode(pairs).alias("pair"))
-        .select("label", word.alias("word"), before.alias("before"))
-        .where(F.char_length("word") >= SHORTEST)
-        .distinct()
-        .select("label", "before", F.explode(F.transform(lengths, lambda n: F.substring("word", F.lit(1), n))).alias("begin"))
-        .groupBy("begin", "before")
-        .agg(F.max(toxic).alias("toxic"), F.max(~toxic).alias("clean"))
-        .groupBy("begin")
-        .agg(F.count_if("toxic").alias("toxic"), F.count_if("clean").alias("clean"))
-        .where((F.col("toxic") >= least) & (F.col("toxic") > 20 * F.col("clean")))
-        .orderBy(F.desc("toxic"), "begin")
-        .limit(20 * LEXICON_SIZE)
-        .collect()
-    )
-    counts = {r["begin"]: r["toxic"] for r in rows}
+    least = float(np.log(CHANCE) / np.log(share))
+    split = F.split(F.lower("text"), r"[\s\p{P}\p{S}]+")
+    pairs = F.arrays_zip(split.alias("word"), F.concat(F.array(F.lit("")), split).alias("before"))
+    words = sample.select(toxic.alias("toxic"), F.inline(pairs).alias("word", "before"))
+    words = words.where(F.char_length("word") >= SHORTEST).distinct()
+    rows, shortest, longest = [], SHORTEST, STEP
+    while True:
+        found = saved(_beginnings(words, shortest, longest, least), "beginnings")
+        # The sample bounds how many beginnings are so frequent.
+        rows += found.where("toxic > 20 * clean").collect()
+        further = found.where((F.char_length("begin") == longest) & F.col("several")).select("begin")
+        if further.isEmpty():
+            break
+        words = words.where(F.char_length("word") > longest).join(
+            F.broadcast(further), F.substring("word", 1, longest) == F.col("begin"), "left_semi"
+        )
+        shortest, longest = longest + 1, 2 * longest
+    counts = {r["begin"]: r["toxic"] for r in sorted(rows, key=lambda r: (-r["toxic"], r["begin"]))}
     longer: dict[str, list[str]] = {}
     for begin in counts:
         longer.setdefault(begin[:-1], []).append(begin)
-    terms = {}
+    terms = []
     for begin in sorted(counts, key=len):
         if begin[:-1] in counts or any(begin[:i] in counts for i in range(SHORTEST, len(begin))):
             continue
         term = begin
         while following := [x for x in longer.get(term, ()) if counts[x] >= 0.9 * counts[term]]:
             term = following[0]
-        terms[term + "*"] = counts[begin]
-    return sorted(terms, key=terms.get, reverse=True)[:LEXICON_SIZE]
+        terms.append(term + "*")
+    return sorted(terms)
 
 
 def ordinary_spellings(sample: DataFrame, terms: list[str]) -> list[str]:

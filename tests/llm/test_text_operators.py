@@ -85,6 +85,37 @@ def test_common_passages_weigh_less_than_rare_ones():
     assert links.similarity(weighted, licence.encode(), f"{licence} {other}".encode()) < 0.7
 
 
+def test_only_similar_long_texts_share_keys():
+    words = [[f"{name}{i}" for i in range(200_000)] for name in "ab"]
+    near = list(words[0])
+    for at in random.Random(3).sample(range(len(near)), 3000):
+        near[at] = f"c{at}"
+    data = [" ".join(w).encode() for w in (*words, near)]
+    frequencies = near_duplicates.Frequencies(np.zeros((2, 1 << near_duplicates.WIDTH_BITS)), 1000)
+    one, other, close = links.band_keys(near_duplicates.sampled(data, frequencies).view(np.uint64), near_duplicates.ROWS)
+    assert not (one == other).any() and (one == close).any()
+
+
+def test_shared_draws_estimate_the_weighted_similarity():
+    frequencies = near_duplicates.Frequencies(np.zeros((2, 1 << near_duplicates.WIDTH_BITS)), 1000)
+    weighted, errors, found = near_duplicates.weighted_runs(frequencies), [], []
+    for seed in range(200):
+        draw = random.Random(seed)
+        words = [f"w{seed}-{i}" for i in range(300)]
+        phrase = [f"p{i}" for i in range(8)] * draw.randint(1, 12)
+        edited = list(words)
+        for at in draw.sample(range(300), draw.randint(1, 12)):
+            edited[at] = "new"
+        pair = [" ".join(words + phrase).encode(), " ".join(edited + phrase[: 8 * draw.randint(1, 12)]).encode()]
+        exact = links.similarity(weighted, *pair)
+        draws = near_duplicates.sampled(pair, frequencies)
+        errors.append((draws[0] == draws[1]).mean() - exact)
+        if exact >= near_duplicates.SIMILARITY:
+            keys = links.band_keys(draws.view(np.uint64), near_duplicates.ROWS)
+            found.append((keys[0] == keys[1]).any())
+    assert abs(np.mean(errors)) < 0.03 and len(found) > 30 and np.mean(found) > 0.95
+
+
 @pytest.mark.parametrize("block_bytes", [links.BLOCK_BYTES, 20_000])
 def test_no_link_is_lost_in_a_large_group_of_near_copies(spark, monkeypatch, block_bytes):
     """Copies so far edited that many are similar to a few of the others only."""
@@ -214,6 +245,14 @@ def test_toxicity_learns_terms_from_labels(spark):
     assert toxicity.with_toxicity(docs, nothing).count() == 302
 
 
+def test_terms_may_differ_from_clean_words_late_in_a_word(spark):
+    """Clean and toxic documents share the first 30 letters of a made-up word."""
+    stem = "grumblezorkish" * 2 + "ab"
+    texts = [(f"{prose(i, 8)} {stem}{'vex' if i % 2 else 'lull'}{prose(i + 500, 1)}", i % 2) for i in range(200)]
+    terms = toxicity.learned_terms(spark.createDataFrame(texts, "text string, label int"))
+    assert [t for t in terms if t.startswith("grum")] == [stem + "vex*"]
+
+
 def brute_force_cuts(texts):
     seen, out = set(), []
     for text in texts:
@@ -274,6 +313,17 @@ def test_forward_sums_all_segmentations():
     assert np.allclose(np.exp(lattice.forward(["ab", "c"], table)), [[0.3 * 0.2 + 0.4], [0.1]])
 
 
+def test_long_words_sum_all_segmentations_too():
+    """The count of all segmentations of a word of one letter has a closed form."""
+    lattice = languages.Lattice(["a", "aa"])
+    table = np.array([[0.0], [1e-6], [2e-12], [0.0]])  # n letters: (2**(n + 1) + (-1)**n) / 3 * 1e-6**n
+    sizes = np.array([1, 5, 16, 17, 33, 900])
+    exact = [np.log((2.0 ** (n + 1) + (-1.0) ** n) / 3) + n * np.log(1e-6) for n in sizes]
+    assert np.allclose(lattice.forward(["a" * n for n in sizes], table)[:, 0], exact)
+    uses = lattice.expected({"a" * 900: 2}, table[:, 0])
+    assert np.isclose(uses[1] + 2 * uses[2], 1800)
+
+
 def test_quality_measures_and_policies(docs):
     found = quality.measure(["a b c\na b c\nd|", None, "x  #y\n\n"])
     assert [found[k] for k in found] == [[7, 0, 2], [8, 0, 3], [1, 0, 1], [1, 0, 0], [6, 0, 0], [0, 0, 0], [3, 0, 1]]
@@ -317,7 +367,7 @@ def test_budgets_equal_filling_by_hand_and_a_weight_of_0_leaves_a_name_out(spark
 
 
 def test_only_letters_make_a_language(spark):
-    assert languages.word_parts("½ ② 12 _ !") == [] and languages.word_parts("a½b Cd") == ["a", "b", "cd"]
+    assert languages.letter_words("½ ② 12 _ !") == [] and languages.letter_words("a½b Cd") == ["a", "b", "cd"]
 
 
 def test_samples_take_the_first_hashes_of_each_label(spark):
