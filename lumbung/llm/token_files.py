@@ -16,11 +16,13 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain
+from array import array
+from collections.abc import Iterator, Sequence
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,6 +35,7 @@ END_ID = 2
 SEGMENT_TOKENS = 1 << 19
 BLOCK_BYTES = 64
 WORDS = 1_000_000  # distinct words a task remembers
+SLICE_BYTES = 8 << 20  # texts encoded together
 
 SEGMENTS = (
     "part int, segment int, part_start long, doc_ids array<bigint>, ends array<bigint>,"
@@ -90,6 +93,10 @@ def token_at(levels: Sequence[dict[str, bytes]], at: int) -> int:
     return value
 
 
+def _raw(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
 class Encoder:
     """Ids of texts under a byte-level BPE vocabulary; each distinct word is encoded once.
 
@@ -113,31 +120,73 @@ class Encoder:
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
         self.letters = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
-        self.words = Memo(self.encode_part, WORDS)
+        self.words: dict[str, bytes] = {}  # four bytes for each id
+        self.marks = Memo(lambda marks: _raw(self.tokenizer.encode(marks, add_special_tokens=False).ids))
 
-    def encode_part(self, part: str) -> list[int]:
-        """Ids of a word, with the space before it if there is one.
+    def learn(self, words: list[str]) -> None:
+        """Encode words that are not known yet, each with the space before it if there is one.
 
-        The split pattern keeps letters together and cuts them from marks that follow, so a
-        plain word goes straight to the vocabulary's model.
+        The split pattern keeps letters together and cuts them from marks that follow, so words of
+        letters go straight to the vocabulary's model.
         """
-        if part.removeprefix(" ").isalpha():
-            written = part.encode().decode("latin-1").translate(self.letters)
-            return [t.id for t in self.model.tokenize(written)]
-        word = part.rstrip(self.MARKS)
-        if word != part and word.removeprefix(" ").isalpha():
-            return self.words[word] + self.words[part[len(word) :]]
-        return self.tokenizer.encode(part, add_special_tokens=False).ids
-
-    def __call__(self, text: str) -> Iterable[int]:
-        """Ids of one text."""
-        if not text:
-            return ()
-        awkward = text[0] == " " or text[-1] == " " or any(r in text for r in self.RUNS)
-        cut = self.CUT.split if awkward or self.RARE_SPACES.search(text) else lambda t: t.split(" ")
-        first, *parts = cut(text)
-        lookup = self.words.__getitem__
-        return chain(lookup(first), chain.from_iterable([lookup(f" {p}") for p in parts]))
+        stems = [w.rstrip(self.MARKS) for w in words]
+        plain = [s.removeprefix(" ").isalpha() for s in stems]
+        new = [s for s in dict.fromkeys(compress(stems, plain)) if s not in self.words]
+        written = "\n".join(new).encode().decode("latin-1").translate(self.letters)
+        tokenize = self.model.tokenize
+        for stem, letters in zip(new, written.split(self.letters[10])):
+            self.words[stem] = _raw([t.id for t in tokenize(letters)])
+        others = [w for w, p in zip(words, plain) if not p]
+        encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self.words.update((w, _raw(e.ids)) for w, e in zip(others, encoded))
+        for word, stem in zip(compress(words, plain), compress(stems, plain)):
+            if word != stem:
+                self.words[word] = self.words[stem] + self.marks[word[len(stem) :]]
+
+    def known(self, words: list[str]) -> list[bytes]:
+        """Ids of each word; all are forgotten first when the task remembers too many."""
+        if len(self.words) > WORDS:
+            self.words.clear()
+        found = list(map(self.words.get, words))
+        if None in found:
+            self.learn(list({w for w, ids in zip(words, found) if ids is None}))
+            found = list(map(self.words.__getitem__, words))
+        return found
+
+    def parts(self, texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
+        """The texts cut at single spaces, and where each of them stands in ``texts``."""
+        plain, awkward = [], []
+        for i, text in enumerate(texts.to_pylist()):
+            odd = text[:1] == " " or text[-1:] == " " or any(r in text for r in self.RUNS)
+            (awkward if odd or self.RARE_SPACES.search(text) else plain).append((i, text))
+        order = np.array([i for i, _ in plain + awkward], np.int64)
+        cut = pc.split_pattern(texts.take(order[: len(plain)]), " ")
+        kind = pa.list_(pa.string())
+        return order, pa.concat_arrays(
+            [cut.cast(kind), pa.array([self.CUT.split(t) for _, t in awkward], kind)]
+        )
+
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of each text. Words are looked up once for all the texts, then copied into place."""
+        order, parts = self.parts(texts)
+        ends = np.diff(parts.offsets.to_numpy()).cumsum()
+        words = parts.flatten()
+        first = np.zeros(len(words), bool)
+        first[np.append(0, ends[:-1])] = True
+        later = words.filter(pa.array(~first)).dictionary_encode()
+        listed = [f" {w}" for w in later.dictionary.to_pylist()]
+        places = np.empty(len(words), np.int64)
+        places[~first] = later.indices.to_numpy()
+        places[first] = len(listed) + np.arange(len(ends))
+        known = self.known(listed + words.filter(pa.array(first)).to_pylist())
+
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        ids = np.frombuffer(b"".join(known), np.uint32)
+        n = sizes[places]
+        stops = n.cumsum()
+        ids = ids[np.repeat((sizes.cumsum() - sizes)[places] - stops + n, n) + np.arange(n.sum())]
+        found = np.split(ids, stops[ends - 1][:-1])
+        return [found[i] for i in np.argsort(order)]
 
 
 def write_token_files(
@@ -151,11 +200,20 @@ def write_token_files(
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part = Encoder(vocabulary), TaskContext.get().partitionId()
+        end = np.array([end_id], np.uint32)
         number = start = size = 0
         doc_ids: list = []
         counts: list[int] = []
         arrays: list[np.ndarray] = []
 
+        def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
+            for batch in batches:
+                texts = pc.fill_null(batch.column(1), "")
+                lengths = pc.binary_length(texts).to_numpy().cumsum()
+                cuts = np.flatnonzero(np.diff(lengths // SLICE_BYTES, append=-1)) + 1
+                for a, b in zip([0, *cuts[:-1]], cuts):
+                    yield from zip(batch.column(0)[a:b].to_pylist(), encode(texts[a:b]))
+
         def flush() -> pa.RecordBatch:
             nonlocal number, start, size
             columns = [
@@ -173,15 +231,13 @@ def write_token_files(
                 columns, names=["part", "segment", "part_start", "doc_ids", "ends", "levels"]
             )
 
-        for batch in batches:
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = np.fromiter(chain(encode(text), (end_id,)), np.uint32)
-                doc_ids.append(doc_id)
-                counts.append(len(ids))
-                arrays.append(ids)
-                size += len(ids)
-                if size >= SEGMENT_TOKENS:
-                    yield flush()
+        for doc_id, ids in encoded(batches):
+            doc_ids.append(doc_id)
+            counts.append(len(ids) + 1)
+            arrays += [ids, end]
+            size += counts[-1]
+            if size >= SEGMENT_TOKENS:
+                yield flush()
         if doc_ids:
             yield flush()
 
