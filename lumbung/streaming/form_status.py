@@ -1,10 +1,10 @@
-"""Streaming jobs over the status log: each form's latest status, and approvals per day.
+"""Streaming job over the status log: each form's latest status, and from it approvals per day.
 
 Logs arrive late and out of order, and none is discarded for lateness, so there is no
 watermark: the state holds one row per form (use the RocksDB state store at scale). The
 streaming aggregation emits, per micro-batch, the forms whose latest log changed; a
-``foreachBatch`` sink upserts them. Daily counts are kept as signed deltas: when a form's
-latest log moves to another day, the old day loses it and the new day gains it.
+``foreachBatch`` sink upserts them. Forms are counted per day when the result is read, so a form
+whose latest log moves to another day is never counted twice.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
-    DateType,
     IntegerType,
     LongType,
     StringType,
@@ -23,7 +22,7 @@ from pyspark.sql.types import (
 )
 
 from lumbung.functions import flag_equals
-from lumbung.streaming.sink import compact, read_sums, read_upserts, write_batch
+from lumbung.streaming.sink import read_upserts, write_batch
 
 FORM_STATUS_SCHEMA = StructType(
     [
@@ -33,13 +32,6 @@ FORM_STATUS_SCHEMA = StructType(
         StructField("is_disetujui", IntegerType()),
     ]
 )
-DAY_DELTA_SCHEMA = StructType(
-    [
-        StructField("tanggal", DateType()),
-        StructField("forms", LongType()),
-        StructField("approved", LongType()),
-    ]
-)
 
 
 def latest_status_updates(logs: DataFrame) -> DataFrame:
@@ -61,65 +53,15 @@ def latest_status_updates(logs: DataFrame) -> DataFrame:
     )
 
 
-def _forms_folder(output: str) -> str:
-    return f"{output.rstrip('/')}/forms"
-
-
-def _days_folder(output: str) -> str:
-    return f"{output.rstrip('/')}/day_deltas"
-
-
 def start_form_status(
-    logs: DataFrame,
-    output: str,
-    checkpoint_location: str,
-    available_now: bool = True,
-    with_days: bool = True,
-    compact_every: int = 10,
+    logs: DataFrame, output: str, checkpoint_location: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Start the streaming job writing form statuses (and daily deltas) under ``output``.
-
-    Both outputs are compacted every ``compact_every`` micro-batches.
-    """
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # Written first and read back, so the batch is computed once.
-        write_batch(batch, batch_id, _forms_folder(output))
-        if with_days:
-            _write_day_deltas(spark, batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            compact(spark, _forms_folder(output), FORM_STATUS_SCHEMA, ["frs_id"], batch_id, "latest")
-            if with_days:
-                compact(spark, _days_folder(output), DAY_DELTA_SCHEMA, ["tanggal"], batch_id, "sum")
-
-    def _write_day_deltas(spark: SparkSession, batch_id: int) -> None:
-        current = spark.read.schema(FORM_STATUS_SCHEMA).parquet(
-            f"{_forms_folder(output)}/batch_id={int(batch_id)}"
-        )
-        previous = read_upserts(spark, _forms_folder(output), FORM_STATUS_SCHEMA, ["frs_id"], before=batch_id)
-        changed = current.select(F.col("frs_id").alias("__id"))
-        old = previous.join(changed, F.col("frs_id") == F.col("__id"), "left_semi")
-        removed = old.select(
-            F.to_date("tanggal").alias("tanggal"),
-            F.lit(-1).cast("long").alias("forms"),
-            (-F.col("is_disetujui")).cast("long").alias("approved"),
-        )
-        added = current.select(
-            F.to_date("tanggal").alias("tanggal"),
-            F.lit(1).cast("long").alias("forms"),
-            F.col("is_disetujui").cast("long").alias("approved"),
-        )
-        deltas = removed.unionByName(added).groupBy("tanggal").agg(
-            F.sum("forms").alias("forms"), F.sum("approved").alias("approved")
-        )
-        write_batch(deltas, batch_id, _days_folder(output))
-
+    """Start the streaming job upserting form statuses under ``output``."""
     writer = (
         latest_status_updates(logs)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_location)
-        .foreachBatch(upsert)
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, output))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -128,10 +70,11 @@ def start_form_status(
 
 def read_form_status(spark: SparkSession, output: str) -> DataFrame:
     """Current latest status per form, as written so far."""
-    return read_upserts(spark, _forms_folder(output), FORM_STATUS_SCHEMA, ["frs_id"])
+    return read_upserts(spark, output, FORM_STATUS_SCHEMA, ["frs_id"])
 
 
 def read_daily_approvals(spark: SparkSession, output: str) -> DataFrame:
     """Forms whose latest log falls on each day, and how many are approved."""
-    totals = read_sums(spark, _days_folder(output), DAY_DELTA_SCHEMA, ["tanggal"])
-    return totals.where(F.col("forms") > 0)
+    return read_form_status(spark, output).groupBy(F.to_date("tanggal").alias("tanggal")).agg(
+        F.count("*").alias("forms"), F.sum("is_disetujui").alias("approved")
+    )

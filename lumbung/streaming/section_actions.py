@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from lumbung.plans.reports import section_daily_actions
-from lumbung.streaming.sink import compact, read_upserts, write_batch
+from lumbung.streaming.sink import read_upserts, write_batch
 
 SECTION_DAY_SCHEMA = StructType(
     [
@@ -27,24 +27,14 @@ SECTION_DAY_SCHEMA = StructType(
 
 
 def start_section_action_counts(
-    actions: DataFrame,
-    output: str,
-    checkpoint_location: str,
-    available_now: bool = True,
-    compact_every: int = 10,
+    actions: DataFrame, output: str, checkpoint_location: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Start the streaming job upserting totals under ``output``, compacted every few batches."""
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, output)
-        if (batch_id + 1) % compact_every == 0:
-            compact(batch.sparkSession, output, SECTION_DAY_SCHEMA, ["kelas_id", "tanggal"], batch_id, "latest")
-
+    """Start the streaming job upserting totals under ``output``."""
     writer = (
         section_daily_actions(actions)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_location)
-        .foreachBatch(upsert)
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, output))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -3,11 +3,6 @@
 ``foreachBatch`` writes each micro-batch's changed rows to ``<folder>/batch_id=<n>``,
 overwriting that folder, so a batch replayed after a failure replaces its own earlier attempt
 instead of adding to it. Reading takes, per key, the row from the highest batch id.
-
-Every few batches the sink compacts: it writes the state up to a batch as
-``<folder>/_snapshots/upto=<n>``. Readers start from the newest snapshot below the batch they
-need and add only the later batch folders, so reading the current state costs a bounded number
-of batch folders however long the stream has run.
 """
 
 from __future__ import annotations
@@ -15,86 +10,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from lumbung.operators.keys import pick_row
 
-SNAPSHOTS = "_snapshots"
-
-
-def _with(schema: StructType, name: str) -> StructType:
-    return StructType(list(schema.fields) + [StructField(name, LongType())])
-
 
 def write_batch(df: DataFrame, batch_id: int, folder: str) -> None:
     df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch_id={int(batch_id)}")
 
 
-def _newest_snapshot(spark: SparkSession, folder: str, schema: StructType, before: int | None):
-    try:
-        snaps = spark.read.schema(_with(schema, "upto")).parquet(f"{folder.rstrip('/')}/{SNAPSHOTS}")
-        if before is not None:
-            snaps = snaps.where(F.col("upto") < before)
-        upto = snaps.select(F.max("upto")).first()[0]
-    except AnalysisException:
-        return None, None
-    if upto is None:
-        return None, None
-    return snaps.where(F.col("upto") == upto).drop("upto"), int(upto)
-
-
-def read_batches(
-    spark: SparkSession, folder: str, schema: StructType, before: int | None = None
-) -> DataFrame:
-    """Rows of the newest snapshot below ``before`` and of the batches after it, with ``batch_id``.
-
-    Snapshot rows carry the snapshot's batch id; without ``before`` every batch counts.
-    """
-    snapshot, upto = _newest_snapshot(spark, folder, schema, before)
-    try:
-        parts = spark.read.schema(_with(schema, "batch_id")).parquet(folder)
-    except AnalysisException:
-        parts = spark.createDataFrame([], _with(schema, "batch_id"))
-    if before is not None:
-        parts = parts.where(F.col("batch_id") < before)
-    if snapshot is None:
-        return parts
-    parts = parts.where(F.col("batch_id") > upto)
-    return snapshot.withColumn("batch_id", F.lit(upto).cast("long")).unionByName(parts)
-
-
-def read_upserts(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType,
-    keys: Sequence[str],
-    before: int | None = None,
-) -> DataFrame:
+def read_upserts(spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
     """The current row per key: the one written by the highest batch id."""
-    batches = read_batches(spark, folder, schema, before)
+    with_batch = StructType([*schema.fields, StructField("batch_id", LongType())])
+    try:
+        batches = spark.read.schema(with_batch).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        batches = spark.createDataFrame([], with_batch)  # no batch was written yet
     latest = pick_row(batches, list(keys), [("batch_id", True)], take="max")
-    return latest.select(*[f.name for f in schema.fields])
-
-
-def read_sums(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType,
-    keys: Sequence[str],
-    before: int | None = None,
-) -> DataFrame:
-    """Per key, the sum of every other column over all batches (for signed delta rows)."""
-    batches = read_batches(spark, folder, schema, before)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    return batches.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
-
-
-def compact(
-    spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], upto: int, mode: str
-) -> None:
-    """Write the state after batch ``upto`` as a snapshot; ``mode`` is "latest" or "sum"."""
-    reader = read_upserts if mode == "latest" else read_sums
-    state = reader(spark, folder, schema, keys, before=upto + 1)
-    state.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{SNAPSHOTS}/upto={int(upto)}")
+    return latest.select(*schema.names)
