@@ -360,6 +360,10 @@ def exam_clash_pairs(spark, source_dir) -> DataFrame:
     return rosters.exam_clash_pairs(_sources(spark, source_dir))
 
 
+def exam_timetable(spark, source_dir) -> DataFrame:
+    return rosters.exam_timetable(_sources(spark, source_dir))
+
+
 def section_fill_dates(spark, source_dir) -> DataFrame:
     return rosters.section_fill_dates(_sources(spark, source_dir))
 

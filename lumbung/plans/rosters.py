@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from itertools import count
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,19 +55,55 @@ def courses_taken(sources) -> DataFrame:
     return seats(sources).join(sections, "kelas_id").select("semester", "nrp", "course").distinct()
 
 
-def exam_clash_pairs(sources) -> DataFrame:
-    """Pairs of courses with common students in a semester, and how many.
+def common_students(sources) -> DataFrame:
+    """(semester, course_a, course_b, students): students who take both courses.
 
-    Pairs are listed per student, not per course: a student takes a handful of courses, while one
-    course may have nearly every student. Each task adds up its pairs before they are shuffled.
+    A course is also paired with itself, which counts its students. Pairs are listed per student,
+    not per course: a student takes a handful of courses, while one course may have nearly every
+    student. Each task adds up its pairs before they are shuffled.
     """
     lists = courses_taken(sources).groupBy("semester", "nrp").agg(F.sort_array(F.collect_list("course")).alias("__all"))
     first = lists.select("semester", "__all", F.posexplode("__all").alias("__at", "course_a"))
-    later = F.slice("__all", F.col("__at") + 2, F.size("__all"))
+    later = F.slice("__all", F.col("__at") + 1, F.size("__all"))
     pairs = first.select("semester", "course_a", F.explode(later).alias("course_b"))
     return pairs.groupBy("semester", "course_a", "course_b").agg(F.count("*").alias("students"))
 
 
+def exam_clash_pairs(sources) -> DataFrame:
+    """Pairs of different courses with common students in a semester, and how many."""
+    return common_students(sources).where("course_a != course_b")
+
+
+def _first_free_slots(semester: pa.Table) -> pa.Table:
+    """Courses with the most students choose first; each takes the lowest slot without a clash."""
+    ordered = semester.sort_by([("students", "descending"), ("course", "ascending")])
+    slots: dict[str, int] = {}
+    for course, others in zip(ordered["course"], ordered["others"]):
+        taken = {slots.get(other) for other in others.as_py()}
+        slots[course.as_py()] = next(slot for slot in count(1) if slot not in taken)
+    slot = pa.array(slots.values(), pa.int32())
+    return ordered.select(["semester", "course", "students"]).add_column(2, "slot", slot)
+
+
+def exam_timetable(sources) -> DataFrame:
+    """An exam slot for every course of a semester, such that no student has two exams in one.
+
+    Students are counted away before the slots are given: a task holds one semester's courses and
+    the names of those they clash with, which the course catalogue bounds whatever the number of
+    students. No course could sit in an earlier slot.
+    """
+    a, b = F.col("course_a"), F.col("course_b")
+    # Both courses of a pair; a course paired with itself stands there once, without another.
+    sides = F.array(*[F.struct(x.alias("course"), F.when(a != b, y).alias("other")) for x, y in ((a, b), (b, a))])
+    both = F.slice(sides, 1, F.when(a == b, 1).otherwise(2))
+    sides = common_students(sources).select("semester", "students", F.inline(both))
+    own = F.max(F.when(F.col("other").isNull(), F.col("students")))
+    courses = sides.groupBy("semester", "course").agg(own.alias("students"), F.collect_list("other").alias("others"))
+    return courses.groupBy("semester").applyInArrow(
+        _first_free_slots, "semester int, course string, slot int, students long"
+    )
+
+
 def section_fill_dates(sources) -> DataFrame:
     """The peak of every section's occupancy, when it was reached, and when the section filled up.
 

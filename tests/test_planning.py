@@ -4,6 +4,8 @@ All students, courses and dates are made up for the tests.
 """
 
 import datetime as dt
+import random
+from collections import Counter
 
 import pytest
 
@@ -69,6 +71,35 @@ def test_pairs_count_students_of_both_courses(sources):
     assert rows(rosters.exam_clash_pairs(sources)) == [(20241, "MK1", "MK2", 3)]
 
 
+def test_courses_with_common_students_get_different_slots(sources):
+    assert rows(rosters.exam_timetable(sources)) == [(20241, "MK1", 1, 3), (20241, "MK2", 2, 3)]
+
+
+def test_timetable_has_no_clash_and_no_avoidable_slot(spark, sources):
+    # Made-up choices of 60 students among 12 courses, in two semesters; a few take one course only.
+    draw = random.Random(4)
+    forms = [(i, f"S{i % 60}", 20241 + i // 60, day(1)) for i in range(120)]
+    chosen = {f[0]: draw.sample(range(12), draw.choice([1, 2, 2, 3])) for f in forms}
+    tables = sources | {
+        "kelas": spark.createDataFrame([(c, f"C{c:02}", "A", None, 9) for c in range(12)], SOURCE_SCHEMAS["kelas"]),
+        "frs": spark.createDataFrame(forms, SOURCE_SCHEMAS["frs"]),
+        "detail_frs": spark.createDataFrame(
+            [(i, c, "ADD", day(2)) for i, cs in chosen.items() for c in cs], SOURCE_SCHEMAS["detail_frs"]
+        ),
+    }
+    found = {(r.semester, r.course): r for r in rosters.exam_timetable(tables).collect()}
+    clashes = {key: set() for key in found}
+    takers = Counter()
+    for i, _, semester, _ in forms:
+        keys = [(semester, f"C{c:02}") for c in chosen[i]]
+        takers.update(keys)
+        for key in keys:
+            clashes[key] |= {found[k].slot for k in keys if k != key}
+    assert {key: r.students for key, r in found.items()} == takers
+    for key, r in found.items():
+        assert r.slot not in clashes[key] and set(range(1, r.slot)) <= clashes[key]
+
+
 def test_occupancy_by_day(sources):
     found = {r.kelas_id: tuple(r)[2:] for r in rosters.section_fill_dates(sources).collect()}
     # Section 1: A and B on day 2, C too on day 3, then B and A leave.
