@@ -368,6 +368,10 @@ def section_fill_dates(spark, source_dir) -> DataFrame:
     return rosters.section_fill_dates(_sources(spark, source_dir))
 
 
+def forecast_returning_students(spark, source_dir) -> DataFrame:
+    return students.forecast_returning_students(_sources(spark, source_dir))
+
+
 def form_lifecycle(spark, source_dir) -> DataFrame:
     return students.form_lifecycle(_sources(spark, source_dir))
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumbung.functions import elapsed_days_exact, flag_equals
 from lumbung.plans.dimensions import rebuild_students
 from lumbung.plans.facts import latest_log_per_form
+from lumbung.sources.shared import saved
 
 
 def form_lifecycle(sources) -> DataFrame:
@@ -68,3 +69,58 @@ def intake_retention(sources) -> DataFrame:
         "nama_jurusan", "intake", "semester", "intake_students", "registered_students",
         (F.col("registered_students") / F.col("intake_students")).alias("retention"),
     )
+
+
+#: Traits from the coarsest to the finest; each list of values has its own share of returning students.
+_TRAITS = ["season", "terms", "missed", "standing"]
+_PRIOR_STUDENTS = 20  # weight of the coarser share where few students had the same traits
+
+
+def _registrations(sources) -> DataFrame:
+    """(semester, nrp, number, returned) and traits, one row per student and semester with a form.
+
+    Traits come from the semester itself and earlier ones. Semesters are numbered in order.
+    """
+    forms = sources["frs"].where("nrp is not null and semester is not null").select("nrp", "semester").distinct()
+    # One row per semester.
+    numbers = forms.select("semester").distinct().withColumn("number", F.row_number().over(Window.orderBy("semester")))
+    grades = sources["nilai_mahasiswa"].groupBy("nrp", "semester").agg(F.avg("nilai").alias("__grade"))
+    so_far = Window.partitionBy("nrp").orderBy("number")
+    terms = F.row_number().over(so_far)
+    return forms.join(F.broadcast(numbers), "semester").join(grades, ["nrp", "semester"], "left").select(
+        "semester",
+        "nrp",
+        "number",
+        F.coalesce(F.lead("number").over(so_far) == F.col("number") + 1, F.lit(False)).alias("returned"),
+        (F.col("semester") % 10).alias("season"),
+        terms.alias("terms"),
+        (F.col("number") - F.min("number").over(so_far) + 1 - terms).alias("missed"),
+        F.coalesce(F.floor(2 * F.avg("__grade").over(so_far)), F.lit(-1)).alias("standing"),
+    )
+
+
+def forecast_returning_students(sources) -> DataFrame:
+    """The chance that a student of the two latest semesters registers in the next one too.
+
+    It is the share of students with the same traits who returned after earlier semesters, drawn
+    towards the share of a coarser group where there were few. Outcomes are counted per semester and
+    traits first, so what is learned stays small however many students there are. Without earlier
+    outcomes the chance is one half.
+    """
+    rows = saved(_registrations(sources), "registrations")
+    last = rows.agg(F.max("number")).first()[0] or 0
+    outcomes = rows.where(F.col("number") < last).groupBy("number", *_TRAITS).agg(
+        F.count("*").alias("__n"), F.count_if("returned").alias("__back")
+    )
+    # What followed a semester is known from the next one on.
+    known = F.filter(F.array(F.lit(last - 1), F.lit(last)), lambda n: n > F.col("number"))
+    outcomes = outcomes.select(F.explode(known).alias("__at"), *_TRAITS, "__n", "__back")
+    found = rows.where(F.col("number") >= last - 1).withColumn("__at", F.col("number"))
+    found = found.withColumn("return_probability", F.lit(0.5))
+    for depth in range(len(_TRAITS) + 1):
+        keys = ["__at", *_TRAITS[:depth]]
+        shares = outcomes.groupBy(*keys).agg(F.sum("__n").alias("__n"), F.sum("__back").alias("__back"))
+        n, back = F.coalesce("__n", F.lit(0)), F.coalesce("__back", F.lit(0))
+        share = (back + _PRIOR_STUDENTS * F.col("return_probability")) / (n + _PRIOR_STUDENTS)
+        found = found.join(shares, keys, "left").withColumn("return_probability", share).drop("__n", "__back")
+    return found.select("semester", "nrp", "return_probability")

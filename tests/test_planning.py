@@ -129,3 +129,29 @@ def test_retention_has_a_row_for_every_later_semester(sources):
         ],
         key=repr,
     )
+
+
+def test_forecast_learns_from_earlier_semesters_only(spark, sources):
+    # Made-up students: every intake of 50 stays for three semesters; one in ten leaves after the first.
+    semesters = [20201, 20202, 20211, 20212, 20221, 20222]
+    forms = [
+        (0, f"S{begin}-{i}", semesters[begin + term], None)
+        for begin in range(6) for i in range(50) for term in range(3)
+        if begin + term < 6 and not (term and i % 10 == 0)
+    ]
+    forms += [(0, None, 20201, None), (0, "odd", None, None), *forms[:5]]
+
+    grades = spark.createDataFrame([("S4-1", 20221, 3.0)], SOURCE_SCHEMAS["nilai_mahasiswa"])
+
+    def forecast(until):
+        kept = spark.createDataFrame([f for f in forms if f[2] is None or f[2] <= until], SOURCE_SCHEMAS["frs"])
+        found = students.forecast_returning_students(sources | {"frs": kept, "nilai_mahasiswa": grades}).collect()
+        assert len(found) == len({(r.semester, r.nrp) for r in found})
+        return {(r.semester, r.nrp): r.return_probability for r in found}
+
+    found = forecast(20222)
+    assert {s for s, _ in found} == {20221, 20222} and all(0 <= p <= 1 for p in found.values())
+    assert found[20221, "S4-1"] > 0.6 > 0.4 > found[20221, "S2-1"]
+    earlier = {k: p for k, p in forecast(20221).items() if k[0] == 20221}
+    assert earlier == pytest.approx({k: p for k, p in found.items() if k[0] == 20221})
+    assert set(forecast(20201).values()) == {0.5} and forecast(20001) == {}
