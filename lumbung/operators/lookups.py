@@ -1,12 +1,31 @@
-"""Joins used by the loads: key lookups, null-safe anti joins, existence flags."""
+"""Joins used by the loads: key lookups, null-safe anti joins, existence flags, rows per task."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Rows that one task of a large join or grouping gets.
+TASK_ROWS = 500_000
+
+
+def dealt_by(df: DataFrame, *keys: str, sized_by: DataFrame | None = None) -> DataFrame:
+    """``df`` dealt by ``keys`` over so many tasks that each gets about `TASK_ROWS` rows.
+
+    The planner sizes tasks by compressed bytes. Narrow rows compress so well that a task then gets
+    millions of them, and sorts and groups them in memory. ``sized_by`` is a table with about as many
+    rows that is cheaper to count, such as the one ``df`` is made of. Tables of fewer tasks than the
+    session runs at once are left to the planner.
+    """
+    spark = df.sparkSession
+    tasks = math.ceil((df if sized_by is None else sized_by).count() / TASK_ROWS)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return df
+    return df.repartition(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"

@@ -18,7 +18,7 @@ from lumbung.functions import (
     title_case,
 )
 from lumbung.operators.keys import pick_row
-from lumbung.operators.lookups import count_matches, repeat_per_match
+from lumbung.operators.lookups import count_matches, dealt_by, repeat_per_match
 from lumbung.operators.quality import date_coverage, repeated_groups
 from lumbung.plans.dimensions import stacked_dates
 from lumbung.plans.facts import (
@@ -36,6 +36,11 @@ def _adds(detail: DataFrame) -> DataFrame:
     return detail.where(normalized_action("action") == "ADD")
 
 
+def _form_actions(actions: DataFrame, sources) -> DataFrame:
+    """Actions dealt by form, for what follows per form."""
+    return dealt_by(actions, "frs_id", sized_by=sources["detail_frs"])
+
+
 # ---------------------------------------------------------------- warehouse reports
 
 
@@ -309,6 +314,7 @@ def add_credits_per_form(sources) -> DataFrame:
         F.coalesce(F.col("__adds"), F.lit(0)).cast("bigint").alias("add_rows"),
     )
 
+    d = _form_actions(d, sources)
 
 def add_drop_counts(sources) -> DataFrame:
     """Add and drop counts per (student, stripped course code, semester), NULL groups kept."""
