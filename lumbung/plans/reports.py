@@ -289,12 +289,8 @@ def add_credits_per_form(sources) -> DataFrame:
     Adds are counted per (form, section) and credits summed per code before the joins, so
     repeated codes and repeated rows multiply counts instead of rows.
     """
-    adds = (
-        sources["detail_frs"]
-        .where(F.col("action") == "ADD")
-        .groupBy("frs_id", "kelas_id")
-        .agg(F.count(F.lit(1)).alias("__n"))
-    )
+    adds = _form_actions(sources["detail_frs"].where(F.col("action") == "ADD").select("frs_id", "kelas_id"), sources)
+    adds = adds.groupBy("frs_id", "kelas_id").agg(F.count(F.lit(1)).alias("__n"))
     sections = sources["kelas"].select(F.col("id").alias("__k_id"), F.col("kode_mata_kuliah").alias("__code"))
     credits = (
         sources["mata_kuliah"]

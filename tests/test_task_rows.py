@@ -28,6 +28,7 @@ def sources(spark):
 
 
 PLANS = [
+    reports.add_credits_per_form,
     reports.add_drop_counts,
 ]
 
