@@ -453,11 +453,17 @@ def status_label_collisions(sources) -> DataFrame:
 
 
 def approx_distinct_students_per_course(sources, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct students adding each course code per semester."""
-    adds = _adds(sources["detail_frs"]).select("frs_id", "kelas_id")
+    """HyperLogLog estimate of distinct students adding each course code per semester.
+
+    A sketch takes kilobytes however few students it counts. So the rows are dealt by course and
+    semester first, and one task makes the sketch of a group, not every task that has rows of it.
+    """
+    adds = _form_actions(_adds(sources["detail_frs"]).select("frs_id", "kelas_id"), sources)
     sections = sources["kelas"].select(F.col("id").alias("__k_id"), F.upper(strip_text("kode_mata_kuliah")).alias("kode_mata_kuliah"))
     forms = sources["frs"].select(F.col("id").alias("__f_id"), "nrp", "semester")
     rows = adds.join(sections, F.col("kelas_id") == F.col("__k_id")).join(forms, F.col("frs_id") == F.col("__f_id"))
+    rows = rows.select("kode_mata_kuliah", "semester", "nrp")
+    rows = dealt_by(rows, "kode_mata_kuliah", "semester", sized_by=sources["detail_frs"])
     return rows.groupBy("kode_mata_kuliah", "semester").agg(
         F.approx_count_distinct("nrp", rsd).cast("double").alias("students_estimate")
     )

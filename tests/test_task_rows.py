@@ -30,6 +30,7 @@ def sources(spark):
 PLANS = [
     reports.add_credits_per_form,
     reports.add_drop_counts,
+    reports.approx_distinct_students_per_course,
 ]
 
 
