@@ -533,7 +533,8 @@ def student_semester_credits(sources) -> DataFrame:
     Adds are counted per (form, section) first. A code with several course rows has the greatest
     of their credits; an add without section, course or credits brings none.
     """
-    adds = _adds(sources["detail_frs"]).groupBy("frs_id", "kelas_id").agg(F.count("*").alias("__n"))
+    adds = _form_actions(_adds(sources["detail_frs"]).select("frs_id", "kelas_id"), sources)
+    adds = adds.groupBy("frs_id", "kelas_id").agg(F.count("*").alias("__n"))
     courses = sources["mata_kuliah"].groupBy("kode_mata_kuliah").agg(F.max("sks").alias("__sks"))
     sections = sources["kelas"].join(courses, "kode_mata_kuliah").select(F.col("id").alias("kelas_id"), "__sks")
     per_form = (
