@@ -31,6 +31,7 @@ PLANS = [
     reports.add_credits_per_form,
     reports.add_drop_counts,
     reports.approx_distinct_students_per_course,
+    reports.section_demand_vs_capacity,
     reports.student_semester_credits,
 ]
 
