@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumbung.functions import normalized_action, strip_text
+from lumbung.operators.lookups import dealt_by
 from lumbung.plans.dimensions import rebuild_students
 
 SEAT = ["kelas_id", "semester", "nrp"]
@@ -21,6 +22,7 @@ def seat_actions(sources) -> DataFrame:
     forms = forms.select(F.col("id").alias("frs_id"), "nrp", "semester")
     actions = sources["detail_frs"].select("frs_id", "kelas_id", "tanggal", normalized_action("action").alias("__action"))
     actions = actions.where(F.col("kelas_id").isNotNull() & F.col("__action").isin("ADD", "DROP"))
+    actions = dealt_by(actions, "frs_id", sized_by=sources["detail_frs"])
     return actions.join(forms, "frs_id").select(*SEAT, "tanggal", (F.col("__action") == "DROP").cast("int").alias("is_drop"))
 
 

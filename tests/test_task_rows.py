@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import lumbung.operators.lookups as lookups
-from lumbung.plans import reports
+from lumbung.plans import reports, rosters
 from tests.conftest import assert_same_rows
 
 
@@ -33,6 +33,9 @@ PLANS = [
     reports.approx_distinct_students_per_course,
     reports.section_demand_vs_capacity,
     reports.student_semester_credits,
+    rosters.exam_clash_pairs,
+    rosters.seats,
+    rosters.section_fill_dates,
 ]
 
 
