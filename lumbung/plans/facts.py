@@ -26,6 +26,7 @@ from lumbung.operators.keys import assign_surrogate_keys, max_key, nulls_last, p
 from lumbung.operators.lookups import (
     anti_join_null_safe,
     count_matches,
+    dealt_by,
     lookup_calendar,
     repeat_per_match,
 )
@@ -145,6 +146,7 @@ def enrollment_candidates(
         "frs_id", "mahasiswa_id", "waktu_id", F.coalesce("ipk", F.lit(0.0)).alias("ipk_terakhir"), "__payments"
     )
     actions = sources["detail_frs"].select("frs_id", "kelas_id", flag_equals("action", "DROP").alias("is_drop"))
+    actions = dealt_by(actions, "frs_id", sized_by=sources["detail_frs"])
     rows = actions.join(forms, "frs_id").join(sections, "kelas_id", "left")
     return repeat_per_match(rows, "__payments", "sudah_bayar_flag").select(*ENROLLMENT_COLUMNS[1:])
 
@@ -183,8 +185,8 @@ def class_change_candidates(sources, dims: Dimensions) -> DataFrame:
     spellings produced. Groups with a NULL in the triple keep one row with zero measures.
 
     All versions of a course code have the same actions, so actions are counted per (student,
-    code, semester, day, action) first, a group's first row is taken from those counts, and only
-    then does each group become a row per version. The calendar and status keys of the first row
+    code, semester), along with the group's first row, and only then does each group become a row
+    per version. The calendar and status keys of the first row
     (lowest date, then action) are looked up last.
     """
     course = _course_by_code(dims.course)
@@ -195,10 +197,10 @@ def class_change_candidates(sources, dims: Dimensions) -> DataFrame:
     actions = sources["detail_frs"].select(
         "frs_id", "kelas_id", "tanggal", normalized_action("action").alias("__action")
     )
+    actions = dealt_by(actions, "frs_id", sized_by=sources["detail_frs"])
     rows = actions.join(forms.select("frs_id", "mahasiswa_id", "semester"), "frs_id", "left")
     rows = rows.join(sections.join(known, "__code"), "kelas_id", "left")
     group = ["mahasiswa_id", "__code", "semester"]
-    counted = rows.groupBy(*group, "tanggal", "__action").agg(F.count("*").alias("__n"))
     # Every status row whose cleaned label equals an action's multiplies that action's row.
     # The labels are few, so the multiplicity and the lowest status key per label are joined
     # after grouping instead of multiplying the action rows before it.
@@ -213,9 +215,9 @@ def class_change_candidates(sources, dims: Dimensions) -> DataFrame:
             F.col("tanggal").isNull(), F.col("tanggal"), F.col("__action").isNull(), F.col("__action").alias("action")
         )
     )
-    grouped = counted.groupBy(*group).agg(
-        F.coalesce(F.sum(F.when(F.col("__action") == "ADD", F.col("__n"))), F.lit(0)).alias("__adds"),
-        F.coalesce(F.sum(F.when(F.col("__action") == "DROP", F.col("__n"))), F.lit(0)).alias("__drops"),
+    grouped = rows.groupBy(*group).agg(
+        F.count_if(F.col("__action") == "ADD").alias("__adds"),
+        F.count_if(F.col("__action") == "DROP").alias("__drops"),
         first.alias("__first"),
     )
     grouped = grouped.join(course, F.col("__code") == F.col("__c_kode"), "left")
