@@ -11,6 +11,7 @@ range-partitioned sort whose rows are saved with their positions, then per-parti
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,12 +73,38 @@ def assign_surrogate_keys(
     their positions are saved as Parquet in the session's shared folder, which fixes the keys,
     shows the planner the table's size and lets later reads leave columns out.
     """
+    return _number_sorted(df.orderBy(*_sort_columns(order)), key, start_after)
+
+
+def unseen_in_order(df: DataFrame, seen: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose ``by`` columns equal no row of ``seen``, sorted by ``order``, NULL last.
+
+    NULL matches NULL. Both tables are dealt once, into ranges of the first columns of ``order``
+    that are also in ``by``: equal ``by`` columns then meet in one task, where the rows that are left
+    are already in their place. ``order`` must begin with a column of ``by``.
+    """
+    shared = list(takewhile(lambda column: column in by, order))
+    if not shared:
+        raise ValueError(f"the order {list(order)} begins with none of {list(by)}")
+    both = df.withColumn("__seen", F.lit(False)).unionByName(
+        seen.select(*by).withColumn("__seen", F.lit(True)), allowMissingColumns=True
+    )
+    dealt = both.repartitionByRange(*_sort_columns(nulls_last(*shared)))
+    unseen = dealt.withColumn("__seen", F.max("__seen").over(Window.partitionBy(*shared, *[c for c in by if c not in shared])))
+    return unseen.where("not __seen").select(*df.columns).sortWithinPartitions(*_sort_columns(nulls_last(*order)))
+
+
+def assign_keys_to_unseen(
+    df: DataFrame, seen: DataFrame, by: Sequence[str], key: str, order: Sequence[str], start_after=0
+) -> DataFrame:
+    """Number the rows of `unseen_in_order` as `assign_surrogate_keys` does."""
+    return _number_sorted(unseen_in_order(df, seen, by, order), key, start_after)
+
+
+def _number_sorted(df: DataFrame, key: str, start_after) -> DataFrame:
     part, place = "__part", "__place"
     in_part = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    ordered = df.orderBy(*_sort_columns(order)).select(
-        F.spark_partition_id().alias(part), in_part.alias(place), *df.columns
-    )
-    located = saved(ordered, key)
+    located = saved(df.select(F.spark_partition_id().alias(part), in_part.alias(place), *df.columns), key)
     # One count per partition reaches the driver: bounded by the partition count, not the data.
     counts = dict(located.groupBy(part).agg(F.count(F.lit(1))).collect())
     offsets, running = [], 0

@@ -22,9 +22,8 @@ from lumbung.functions import (
     on_day_after,
     strip_text,
 )
-from lumbung.operators.keys import assign_surrogate_keys, max_key, nulls_last, pick_row
+from lumbung.operators.keys import assign_keys_to_unseen, assign_surrogate_keys, max_key, nulls_last, pick_row
 from lumbung.operators.lookups import (
-    anti_join_null_safe,
     count_matches,
     dealt_by,
     lookup_calendar,
@@ -421,10 +420,11 @@ def append_new_facts(
     """(appended rows, next state): candidates whose ``loaded_by`` columns match no loaded row.
 
     The key match is NULL-safe; repeated candidates all append, numbered after the fact's
-    highest key in order of the other columns.
+    highest key in order of the other columns. The candidates are saved first, as in
+    `_key_in_order`; one shuffle then finds the new ones and sorts them.
     """
-    fresh = anti_join_null_safe(candidates, fact, loaded_by)
-    appended = _key_in_order(fresh, key, columns[1:], max_key(fact, key))
+    saved_candidates = saved(candidates.select(*columns[1:]), "unsorted")
+    appended = assign_keys_to_unseen(saved_candidates, fact, loaded_by, key, columns[1:], max_key(fact, key))
     return appended, fact.select(*columns).unionByName(appended)
 
 

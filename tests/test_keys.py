@@ -1,7 +1,8 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lumbung.operators.keys import assign_surrogate_keys, nulls_last, pick_row
+from lumbung.operators.keys import assign_keys_to_unseen, assign_surrogate_keys, nulls_last, pick_row, unseen_in_order
+from lumbung.operators.lookups import anti_join_null_safe
 
 
 def _rows():
@@ -42,6 +43,19 @@ def test_keys_match_a_global_row_number(spark):
     assert sorted(tuple(r) for r in mine.collect()) == sorted(tuple(r) for r in brute.collect())
 
 
+def test_unseen_rows_are_found_and_sorted_in_one_shuffle(spark, capsys):
+    df = spark.createDataFrame(_rows(), "a int, b string, c int")
+    seen = df.where("a = 3 or a is null or (a = 1 and b = 's1')").select("b", "a")
+    for by in (["a", "b"], ["c", "a"]):
+        known = seen if "b" in by else df.where("a < 2").select("a", "c")
+        mine = assign_keys_to_unseen(df, known, by, "k", ["a", "b", "c"], start_after=7)
+        plain = assign_surrogate_keys(anti_join_null_safe(df, known, by), "k", nulls_last("a", "b", "c"), start_after=7)
+        assert 0 < mine.count() < df.count()
+        assert sorted(map(tuple, mine.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+        unseen_in_order(df, known, by, ["a", "b", "c"]).explain()
+        assert capsys.readouterr().out.count("Exchange ") == 1
+
+
 def test_pick_row_matches_a_window_choice(spark):
     df = spark.createDataFrame(_rows(), "a int, b string, c int")
     picked = pick_row(df, ["a"], nulls_last("b", "c"))
