@@ -5,6 +5,7 @@ from __future__ import annotations
 from itertools import count
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,14 +78,20 @@ def exam_clash_pairs(sources) -> DataFrame:
 
 
 def _first_free_slots(semester: pa.Table) -> pa.Table:
-    """Courses with the most students choose first; each takes the lowest slot without a clash."""
-    ordered = semester.sort_by([("students", "descending"), ("course", "ascending")])
+    """Courses with the most students choose first; each takes the lowest slot without a clash.
+
+    The lists of clashes are read in place: they are by far the largest column, and sorting the
+    table would copy them.
+    """
+    courses = semester.select(["semester", "course", "students"])
+    order = pc.sort_indices(courses, sort_keys=[("students", "descending"), ("course", "ascending")])
+    ordered, others = courses.take(order), semester["others"]
     slots: dict[str, int] = {}
-    for course, others in zip(ordered["course"], ordered["others"]):
-        taken = {slots.get(other) for other in others.as_py()}
+    for course, row in zip(ordered["course"], order):
+        taken = {slots.get(other.as_py()) for other in others[row.as_py()].values or ()}
         slots[course.as_py()] = next(slot for slot in count(1) if slot not in taken)
     slot = pa.array(slots.values(), pa.int32())
-    return ordered.select(["semester", "course", "students"]).add_column(2, "slot", slot)
+    return ordered.add_column(2, "slot", slot)
 
 
 def exam_timetable(sources) -> DataFrame:

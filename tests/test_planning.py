@@ -7,6 +7,7 @@ import datetime as dt
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from lumbung.plans import rosters, students
@@ -100,6 +101,24 @@ def test_timetable_has_no_clash_and_no_avoidable_slot(spark, sources):
         assert r.slot not in clashes[key] and set(range(1, r.slot)) <= clashes[key]
 
 
+# Outlives the arrays that the test allocates in it.
+POOL = pa.proxy_memory_pool(pa.default_memory_pool())
+
+
+def test_timetable_does_not_copy_the_lists_of_clashes():
+    names = [f"C{i:03}" for i in range(300)]
+    columns = {"course": names, "students": [i % 7 for i in range(300)], "others": [names[:i] + names[i + 1 :] for i in range(300)]}
+    semester = pa.table({"semester": pa.array([20241] * 300, pa.int32()), **columns})
+    usual = pa.default_memory_pool()
+    pa.set_memory_pool(POOL)
+    try:
+        slots = rosters._first_free_slots(semester)["slot"].to_pylist()
+    finally:
+        pa.set_memory_pool(usual)
+    assert slots == list(range(1, 301))
+    assert POOL.max_memory() < semester["others"].nbytes / 4
+
+
 def test_occupancy_by_day(sources):
     found = {r.kelas_id: tuple(r)[2:] for r in rosters.section_fill_dates(sources).collect()}
     # Section 1: A and B on day 2, C too on day 3, then B and A leave.
