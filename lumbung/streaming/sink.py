@@ -14,6 +14,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from lumbung.operators.keys import pick_row
+from lumbung.operators.lookups import dealt_by
 
 
 def write_batch(df: DataFrame, batch_id: int, folder: str) -> None:
@@ -21,7 +22,11 @@ def write_batch(df: DataFrame, batch_id: int, folder: str) -> None:
 
 
 def read_upserts(spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
-    """The current row per key: the one written by the highest batch id."""
+    """The current row per key: the one written by the highest batch id.
+
+    Most keys have few rows, so rows are dealt by key before they are compared: a task then sorts a
+    bounded number of them, not all that its files hold.
+    """
     with_batch = StructType([*schema.fields, StructField("batch_id", LongType())])
     try:
         batches = spark.read.schema(with_batch).parquet(folder)
@@ -29,5 +34,5 @@ def read_upserts(spark: SparkSession, folder: str, schema: StructType, keys: Seq
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         batches = spark.createDataFrame([], with_batch)  # no batch was written yet
-    latest = pick_row(batches, list(keys), [("batch_id", True)], take="max")
+    latest = pick_row(dealt_by(batches, *keys), list(keys), [("batch_id", True)], take="max")
     return latest.select(*schema.names)

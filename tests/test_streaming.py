@@ -3,11 +3,13 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+import lumbung.operators.lookups as lookups
 from lumbung.plans.facts import latest_log_per_form
 from lumbung.plans.reports import section_daily_actions
 from lumbung.sources.schemas import SOURCE_SCHEMAS
 from lumbung.streaming.form_status import read_daily_approvals, read_form_status, start_form_status
 from lumbung.streaming.section_actions import read_section_action_counts, start_section_action_counts
+from lumbung.streaming.sink import read_upserts, write_batch
 from tests.conftest import assert_same_rows
 
 
@@ -61,3 +63,16 @@ def test_section_counts_stream_counts_very_late_rows(spark):
     start_section_action_counts(_stream(spark, landing, schema), out, state).awaitTermination()
     expected = section_daily_actions(spark.createDataFrame(first + second, schema))
     assert_same_rows(read_section_action_counts(spark, out).collect(), expected.collect())
+
+
+def test_streamed_totals_are_dealt_by_rows_when_read(spark, tmp_path, monkeypatch, capsys):
+    folder, schema = str(tmp_path / "output"), spark.createDataFrame([], "id long, n long").schema
+    write_batch(spark.range(900).selectExpr("id", "1 n"), 0, folder)
+    write_batch(spark.range(300).selectExpr("id * 5 id", "2 n"), 1, folder)
+    small = read_upserts(spark, folder, schema, ["id"]).collect()
+    monkeypatch.setattr(lookups, "TASK_ROWS", 50)
+    large = read_upserts(spark, folder, schema, ["id"])
+    large.explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert_same_rows(large.collect(), small)
+    assert {r.n for r in small if r.id % 5 == 0} == {2}
