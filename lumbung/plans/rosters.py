@@ -52,10 +52,14 @@ def class_roster(sources) -> DataFrame:
 
 
 def courses_taken(sources) -> DataFrame:
-    """(semester, nrp, course): each course code a student is enrolled in, once."""
+    """(semester, nrp, course): each course code a student is enrolled in, once.
+
+    A student's courses of a semester are in one task, and a task has a bounded number of them.
+    """
     code = F.upper(strip_text("kode_mata_kuliah"))
     sections = sources["kelas"].select(F.col("id").alias("kelas_id"), code.alias("course")).dropna()
-    return seats(sources).join(sections, "kelas_id").select("semester", "nrp", "course").distinct()
+    taken = seats(sources).join(sections, "kelas_id").select("semester", "nrp", "course")
+    return dealt_by(taken, "semester", "nrp", sized_by=sources["detail_frs"]).distinct()
 
 
 def common_students(sources) -> DataFrame:

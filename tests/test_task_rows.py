@@ -53,6 +53,13 @@ def test_large_tables_are_dealt_by_rows(sources, monkeypatch, capsys, plan):
     assert_same_rows(large.collect(), small.collect())
 
 
+def test_course_lists_of_students_are_dealt_by_rows(sources, monkeypatch, capsys):
+    monkeypatch.setattr(lookups, "TASK_ROWS", 50)
+    rosters.exam_clash_pairs(sources).explain()
+    dealt = [line for line in capsys.readouterr().out.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert any("hashpartitioning(semester#" in line and "nrp#" in line for line in dealt)
+
+
 def test_a_task_gets_a_bounded_number_of_rows(spark, monkeypatch):
     monkeypatch.setattr(lookups, "TASK_ROWS", 1_000)
     per_task = lookups.dealt_by(spark.range(40_000), "id").groupBy(F.spark_partition_id()).count().collect()
