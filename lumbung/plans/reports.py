@@ -496,33 +496,26 @@ _DIM_KEY = {
 def fact_key_coverage(facts: dict[str, DataFrame], dims) -> DataFrame:
     """Per fact and key column: rows, NULL keys, and non-NULL keys with no dimension row.
 
-    Each fact is scanned once: every key column gets a hit flag from a join to the distinct
-    keys of its dimension, and one aggregation counts all columns.
+    Each fact is scanned once. Its rows are counted per column and key before any dimension is
+    looked up, so only distinct keys are shuffled and joined, not the fact.
     """
     out = None
     for table, columns in FACT_KEY_COLUMNS.items():
-        rows = facts[table].select(*[F.col(c).alias(f"__k{i}") for i, (c, _) in enumerate(columns)])
-        for i, (_, dim) in enumerate(columns):
-            keys = getattr(dims, dim).select(F.col(_DIM_KEY[dim]).alias(f"__d{i}"), F.lit(1).alias(f"__hit{i}")).distinct()
-            rows = rows.join(keys, F.col(f"__k{i}") == F.col(f"__d{i}"), "left")
-        aggs = [F.count(F.lit(1)).alias("__rows")]
-        for i, _ in enumerate(columns):
-            aggs.append(F.count_if(F.col(f"__k{i}").isNull()).alias(f"__null{i}"))
-            aggs.append(F.count_if(F.col(f"__k{i}").isNotNull() & F.col(f"__hit{i}").isNull()).alias(f"__dangling{i}"))
-        counts = rows.agg(*aggs)
-        cells = F.array(
-            *[
-                F.struct(
-                    F.lit(table).alias("fact_table"),
-                    F.lit(c).alias("key_column"),
-                    F.col("__rows").alias("rows"),
-                    F.col(f"__null{i}").alias("null_keys"),
-                    F.col(f"__dangling{i}").alias("dangling_keys"),
-                )
-                for i, (c, _) in enumerate(columns)
-            ]
+        cells = [F.struct(F.lit(c).alias("key_column"), F.col(c).alias("__key")) for c, _ in columns]
+        counted = facts[table].select(F.inline(F.array(*cells))).groupBy("key_column", "__key").agg(F.count("*").alias("rows"))
+        known = None
+        for c, dim in columns:
+            keys = getattr(dims, dim).select(F.lit(c).alias("key_column"), F.col(_DIM_KEY[dim]).alias("__key")).distinct()
+            known = keys if known is None else known.unionByName(keys)
+        found = counted.join(known.withColumn("__hit", F.lit(True)), ["key_column", "__key"], "left")
+        # A fact without rows is reported too.
+        names = facts[table].sparkSession.createDataFrame([(c, 0) for c, _ in columns], "key_column string, rows long")
+        part = found.unionByName(names, allowMissingColumns=True).groupBy("key_column").agg(
+            F.sum("rows").alias("rows"),
+            F.sum(F.when(F.col("__key").isNull(), F.col("rows")).otherwise(0)).alias("null_keys"),
+            F.sum(F.when(F.col("__key").isNotNull() & F.col("__hit").isNull(), F.col("rows")).otherwise(0)).alias("dangling_keys"),
         )
-        part = counts.select(F.inline(cells))
+        part = part.select(F.lit(table).alias("fact_table"), "key_column", "rows", "null_keys", "dangling_keys")
         out = part if out is None else out.unionByName(part)
     return out
 

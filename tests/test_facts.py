@@ -4,7 +4,8 @@ import datetime as dt
 
 import pytest
 
-from lumbung.plans import facts
+import lumbung.operators.lookups as lookups
+from lumbung.plans import facts, reports
 from lumbung.sources.schemas import SOURCE_SCHEMAS
 
 D1, D2, D9, D20 = (dt.date(2024, 8, n) for n in (1, 2, 9, 20))
@@ -82,3 +83,27 @@ def test_a_later_drop_is_loaded_only_by_action(sources, dims):
     assert facts.refresh_fact_enrollment(prior, sources, dims)[0].count() == 0
     added = facts.refresh_fact_enrollment(prior, sources, dims, by_action=True)[0]
     assert added.where("is_drop = 1").count() == added.count() == 4
+
+
+def test_fact_rows_are_counted_per_key_before_dimensions_are_joined(spark, dims, capsys):
+    # Student 9 and calendar day 99 are in no dimension; the other facts have no rows.
+    names = {table: ", ".join(f"{c} long" for c, _ in columns) for table, columns in reports.FACT_KEY_COLUMNS.items()}
+    rows = {table: spark.createDataFrame([], schema) for table, schema in names.items()}
+    rows["fact_persetujuan_frs"] = spark.createDataFrame([(1, 99), (9, None), (9, 99), (None, None)], names["fact_persetujuan_frs"])
+    coverage = reports.fact_key_coverage(rows, dims)
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in coverage.collect()}
+    assert found.pop(("fact_persetujuan_frs", "mahasiswa_id")) == (4, 1, 2)
+    assert found.pop(("fact_persetujuan_frs", "waktu_persetujuan_id")) == (4, 2, 2)
+    assert len(found) == 10 and set(found.values()) == {(0, 0, 0)}
+    coverage.explain()
+    assert "HashAggregate(keys=[key_column#" in capsys.readouterr().out
+
+
+def test_class_changes_are_dealt_by_rows(sources, dims, monkeypatch, capsys):
+    few = facts.class_change_candidates(sources, dims).collect()
+    monkeypatch.setattr(lookups, "TASK_ROWS", 0.5)
+    many = facts.class_change_candidates(sources, dims)
+    many.explain()
+    dealt = [line for line in capsys.readouterr().out.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert any("__code#" in line and "semester#" in line for line in dealt)
+    assert sorted(map(str, many.collect())) == sorted(map(str, few))
