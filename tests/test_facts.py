@@ -1,12 +1,15 @@
 """Hand-worked fact loads over two versions of a course; all rows are made up for the tests."""
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 import lumbung.operators.lookups as lookups
 from lumbung.plans import facts, reports
 from lumbung.sources.schemas import SOURCE_SCHEMAS
+from lumbung.sources.shared import saved
 
 D1, D2, D9, D20 = (dt.date(2024, 8, n) for n in (1, 2, 9, 20))
 
@@ -107,3 +110,24 @@ def test_class_changes_are_dealt_by_rows(sources, dims, monkeypatch, capsys):
     dealt = [line for line in capsys.readouterr().out.splitlines() if "REPARTITION_BY_NUM" in line]
     assert any("__code#" in line and "semester#" in line for line in dealt)
     assert sorted(map(str, many.collect())) == sorted(map(str, few))
+
+
+def test_class_changes_are_refreshed_with_one_shuffle_for_all_versions(sources, dims, monkeypatch, capsys):
+    whole = loaded(facts.load_fact_class_change(sources, dims))
+    monkeypatch.setattr(facts, "STUDENTS_PER_TASK", 1)
+    monkeypatch.setattr(lookups, "TASK_ROWS", 0.5)
+    assert loaded(facts.load_fact_class_change(sources, dims)) == whole
+    earlier = facts.load_fact_class_change(sources, dims).where("mata_kuliah_id = 2 or mahasiswa_id is null")
+    plans, number = [], facts.assign_keys_in_stretches
+    monkeypatch.setattr(facts, "assign_keys_in_stretches", lambda df, *a: (plans.append(df), number(df, *a))[1])
+    dims = replace(dims, change_status=saved(dims.change_status, "status"))
+    added, state = facts.refresh_fact_class_change(earlier, sources, dims)
+    keys = {tuple(r) for r in earlier.select(*facts.FACT_KEY).collect()}
+    expected = [r for r in whole if (r[1], r[0], r[3]) not in keys]
+    first = earlier.agg(F.max("perubahan_kelas_id")).first()[0] + 1
+    assert sorted(map(tuple, added.collect())) == [(first + i, *r) for i, r in enumerate(expected)] and expected
+    assert state.count() == earlier.count() + len(expected)
+    plans[0].explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(" in line]
+    # The loaded keys and the actions are dealt together, and nothing is shuffled again for the versions.
+    assert sum("__students#" in line for line in exchanges) == 1

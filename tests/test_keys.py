@@ -1,7 +1,15 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lumbung.operators.keys import assign_keys_to_unseen, assign_surrogate_keys, nulls_last, pick_row, unseen_in_order
+import lumbung.operators.lookups as lookups
+from lumbung.operators.keys import (
+    assign_keys_in_stretches,
+    assign_keys_to_unseen,
+    assign_surrogate_keys,
+    nulls_last,
+    pick_row,
+    unseen_in_order,
+)
 from lumbung.operators.lookups import anti_join_null_safe
 
 
@@ -56,6 +64,20 @@ def test_unseen_rows_are_found_and_sorted_in_one_shuffle(spark, capsys):
         assert capsys.readouterr().out.count("Exchange ") == 1
 
 
+def test_ranges_of_large_tables_hold_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "TASK_ROWS", 1_000)
+    rows = unseen_in_order(spark.range(40_000), spark.range(0), ["id"], ["id"])
+    per_task = rows.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == 40_000 and max(r["count"] for r in per_task) < 3_000
+
+
+def test_keys_in_stretches_follow_the_whole_order(spark):
+    df = spark.createDataFrame(_rows(), "a int, b string, c int").withColumn("half", F.floor(F.col("a") / 2))
+    mine = assign_keys_in_stretches(df.repartition(5, "half"), "k", ["half"], ["half", "a"], ["b", "c"], start_after=9)
+    plain = assign_surrogate_keys(df, "k", nulls_last("half", "a", "b", "c"), start_after=9)
+    assert sorted(map(tuple, mine.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+
+
 def test_pick_row_matches_a_window_choice(spark):
     df = spark.createDataFrame(_rows(), "a int, b string, c int")
     picked = pick_row(df, ["a"], nulls_last("b", "c"))
