@@ -24,7 +24,6 @@ from lumbung.functions import (
 )
 from lumbung.operators.keys import (
     assign_keys_in_stretches,
-    assign_keys_to_unseen,
     assign_surrogate_keys,
     max_key,
     nulls_last,
@@ -49,6 +48,9 @@ FACT_KEY = ["mahasiswa_id", "mata_kuliah_id", "waktu_id"]
 CHANGE_GROUP = ["mahasiswa_id", "__code", "semester"]
 # Students whose class changes of one course are numbered by one task.
 STUDENTS_PER_TASK = 20_000
+# Students whose enrollments are numbered together; a task gets many such ranges.
+STUDENTS_PER_RANGE = 200
+SECTION_COLUMNS = [("mata_kuliah_id", "bigint"), ("sks_diambil", "int")]
 
 
 @dataclass(frozen=True)
@@ -135,7 +137,18 @@ def enrollment_candidates(
     and payments are looked up once per form, forms without a calendar day go, and the actions
     join what is left. The GPA's weights are counted from the actions per form.
     """
-    sections = section_courses(sources, dims, options.course_match)
+    sections = _saved_sections(sources, dims, options)
+    rows = _enrolled_actions(sources, dims, options, sections).join(sections, "kelas_id", "left")
+    return repeat_per_match(rows, "__payments", "sudah_bayar_flag").select(*ENROLLMENT_COLUMNS[1:])
+
+
+def _saved_sections(sources, dims: Dimensions, options: EnrollmentOptions) -> DataFrame:
+    """`section_courses`, saved: the planner then sees how small they are and does not shuffle the actions."""
+    return saved(section_courses(sources, dims, options.course_match), "sections")
+
+
+def _enrolled_actions(sources, dims: Dimensions, options: EnrollmentOptions, sections: DataFrame) -> DataFrame:
+    """(kelas_id, is_drop) of each action and what its form gives: student, day, GPA and payments."""
     forms = sources["frs"].select(F.col("id").alias("frs_id"), "nrp", "semester", "tanggal_disetujui")
     grades = sources["nilai_mahasiswa"]
     if options.gpa == "student":
@@ -157,20 +170,77 @@ def enrollment_candidates(
     )
     actions = sources["detail_frs"].select("frs_id", "kelas_id", flag_equals("action", "DROP").alias("is_drop"))
     actions = dealt_by(actions, "frs_id", sized_by=sources["detail_frs"])
-    rows = actions.join(forms, "frs_id").join(sections, "kelas_id", "left")
-    return repeat_per_match(rows, "__payments", "sudah_bayar_flag").select(*ENROLLMENT_COLUMNS[1:])
+    return actions.join(forms, "frs_id").drop("frs_id")
+
+
+def _keyed_enrollments(
+    sources,
+    dims: Dimensions,
+    options: EnrollmentOptions,
+    start_after,
+    fact: DataFrame | None = None,
+    loaded_by: list[str] = FACT_KEY,
+) -> DataFrame:
+    """The enrollments that ``fact`` lacks by ``loaded_by``, NULL matching NULL, with keys after ``start_after``.
+
+    Actions and loaded keys are dealt once, by a range of students. Only there do the actions become a
+    row per course version and payment. Those of unknown students, who are one student to the order,
+    are multiplied first and dealt by course.
+    """
+    sections = _saved_sections(sources, dims, options)
+    unknown = F.col("mahasiswa_id").isNull()
+    rows = _enrolled_actions(sources, dims, options, sections).withColumn("__loaded", F.lit(False))
+    rows = _with_courses(rows.withColumns({c: F.lit(None).cast(t) for c, t in SECTION_COLUMNS}), sections, unknown)
+    rows = _dealt_with_loaded(
+        rows,
+        None if fact is None else fact.select(*loaded_by),
+        {
+            "__students": F.floor(F.col("mahasiswa_id") / STUDENTS_PER_RANGE),
+            "__course": F.when(unknown, F.col("mata_kuliah_id")),
+        },
+        sources["detail_frs"],
+    )
+    dealt = ["__students", "__course"]
+    rows = _with_courses(rows, sections, ~unknown & ~F.col("__loaded"))
+    if fact is not None:
+        rows = _not_loaded(rows, dealt, loaded_by)
+    rows = repeat_per_match(rows, "__payments", "sudah_bayar_flag").select(*ENROLLMENT_COLUMNS[1:], *dealt)
+    keyed = assign_keys_in_stretches(rows, "pengambilan_kelas_id", dealt, dealt, ENROLLMENT_COLUMNS[1:], start_after)
+    return keyed.select(*ENROLLMENT_COLUMNS)
+
+
+def _with_courses(rows: DataFrame, sections: DataFrame, where) -> DataFrame:
+    """The rows that meet ``where`` once per course row of their section; the others as they are."""
+    found = sections.select(F.col("kelas_id").alias("__kelas"), *[F.col(c).alias(f"__{c}") for c, _ in SECTION_COLUMNS])
+    joined = rows.join(found, (F.col("kelas_id") == F.col("__kelas")) & where, "left")
+    courses = {c: F.coalesce(f"__{c}", c) for c, _ in SECTION_COLUMNS}
+    return joined.withColumns(courses).select(*rows.columns)
+
+
+def _dealt_with_loaded(rows: DataFrame, loaded: DataFrame | None, dealt: dict, actions: DataFrame) -> DataFrame:
+    """``rows`` and the ``loaded`` keys, marked by __loaded, dealt by the expressions ``dealt`` in one shuffle.
+
+    A task gets a bounded number of rows, counted from the table of ``actions`` and the loaded keys.
+    """
+    counted = actions.select(F.lit(1))
+    if loaded is not None:
+        counted = counted.union(loaded.select(F.lit(1)))
+        rows = rows.unionByName(loaded.withColumn("__loaded", F.lit(True)), allowMissingColumns=True)
+    tasks = tasks_by_rows(counted)
+    return rows.withColumns(dealt).repartition(*([] if tasks is None else [tasks]), *dealt)
+
+
+def _not_loaded(rows: DataFrame, dealt: list[str], loaded_by: list[str]) -> DataFrame:
+    """The rows of `_dealt_with_loaded` whose ``loaded_by`` columns equal those of no loaded key."""
+    known = F.max("__loaded").over(Window.partitionBy(*dict.fromkeys([*dealt, *loaded_by])))
+    return rows.withColumn("__known", known).where("not __known")
 
 
 def load_fact_enrollment(
     sources, dims: Dimensions, options: EnrollmentOptions = EnrollmentOptions(), start_after=0
 ) -> DataFrame:
     """Enrollment fact: one row per action, course-dimension match and payment match."""
-    return _key_in_order(
-        enrollment_candidates(sources, dims, options),
-        "pengambilan_kelas_id",
-        ENROLLMENT_COLUMNS[1:],
-        start_after,
-    )
+    return _keyed_enrollments(sources, dims, options, start_after)
 
 
 def enrollment_unmatched_dates(sources, dims: Dimensions) -> DataFrame:
@@ -280,7 +350,8 @@ def _keyed_class_changes(sources, dims: Dimensions, start_after, fact: DataFrame
     """
     dims = replace(dims, course=saved(dims.course.select("mata_kuliah_id", "kode_mata_kuliah", "sks"), "courses"))
     rows = _actions_by_student(sources, dims).withColumn("__loaded", F.lit(False))
-    counted = sources["detail_frs"].select("frs_id")
+    rows = rows.withColumns({c: F.lit(None).cast("bigint") for c in ("__loaded_course", "__loaded_day")})
+    loaded = None
     if fact is not None:
         codes = dims.course.select("mata_kuliah_id", F.col("kode_mata_kuliah").alias("__code"))
         loaded = fact.select(*FACT_KEY).join(codes, "mata_kuliah_id", "left").select(
@@ -288,23 +359,16 @@ def _keyed_class_changes(sources, dims: Dimensions, start_after, fact: DataFrame
             "__code",
             F.col("mata_kuliah_id").alias("__loaded_course"),
             F.col("waktu_id").alias("__loaded_day"),
-            F.lit(True).alias("__loaded"),
         )
-        rows = rows.unionByName(loaded, allowMissingColumns=True)
-        counted = counted.union(fact.select("mahasiswa_id"))
-    else:
-        rows = rows.withColumns({c: F.lit(None).cast("bigint") for c in ("__loaded_course", "__loaded_day")})
-    rows = rows.withColumn("__students", F.floor(F.col("mahasiswa_id") / STUDENTS_PER_TASK))
     dealt = ["__code", "__students"]
-    tasks = tasks_by_rows(counted)
-    rows = rows.repartition(*([] if tasks is None else [tasks]), *dealt)
+    students = F.floor(F.col("mahasiswa_id") / STUDENTS_PER_TASK)
+    rows = _dealt_with_loaded(rows, loaded, {"__code": F.col("__code"), "__students": students}, sources["detail_frs"])
     group = [*CHANGE_GROUP, "__students", "__loaded", "__loaded_course", "__loaded_day"]
     changes = _changes_per_version(rows, dims, group)
     if fact is not None:
         for column, kept in (("mata_kuliah_id", "__loaded_course"), ("waktu_id", "__loaded_day")):
             changes = changes.withColumn(column, F.when(F.col("__loaded"), F.col(kept)).otherwise(F.col(column)))
-        known = F.max("__loaded").over(Window.partitionBy(*dealt, *FACT_KEY))
-        changes = changes.withColumn("__known", known).where("not __known")
+        changes = _not_loaded(changes, dealt, FACT_KEY)
     changes = changes.select(*CLASS_CHANGE_COLUMNS[1:], *dealt)
     keyed = assign_keys_in_stretches(
         changes, "perubahan_kelas_id", dealt, ["mata_kuliah_id", "__students"], CLASS_CHANGE_COLUMNS[2:], start_after
@@ -475,20 +539,6 @@ def read_high_water_mark(
     return row[0] if row is not None else None
 
 
-def append_new_facts(
-    fact: DataFrame, candidates: DataFrame, key: str, columns: list[str], loaded_by: list[str] = FACT_KEY
-) -> tuple[DataFrame, DataFrame]:
-    """(appended rows, next state): candidates whose ``loaded_by`` columns match no loaded row.
-
-    The key match is NULL-safe; repeated candidates all append, numbered after the fact's
-    highest key in order of the other columns. The candidates are saved first, as in
-    `_key_in_order`; one shuffle then finds the new ones and sorts them.
-    """
-    saved_candidates = saved(candidates.select(*columns[1:]), "unsorted")
-    appended = assign_keys_to_unseen(saved_candidates, fact, loaded_by, key, columns[1:], max_key(fact, key))
-    return appended, fact.select(*columns).unionByName(appended)
-
-
 def refresh_fact_enrollment(fact: DataFrame, sources, dims: Dimensions, by_action: bool = False):
     """(appended rows, next state) of the enrollment fact.
 
@@ -496,8 +546,9 @@ def refresh_fact_enrollment(fact: DataFrame, sources, dims: Dimensions, by_actio
     separately, so a drop that comes after its add was loaded is not lost.
     """
     loaded_by = [*FACT_KEY, "is_drop"] if by_action else FACT_KEY
-    candidates = enrollment_candidates(sources, dims)
-    return append_new_facts(fact, candidates, "pengambilan_kelas_id", ENROLLMENT_COLUMNS, loaded_by)
+    start_after = max_key(fact, "pengambilan_kelas_id")
+    appended = _keyed_enrollments(sources, dims, EnrollmentOptions(), start_after, fact, loaded_by)
+    return appended, fact.select(*ENROLLMENT_COLUMNS).unionByName(appended)
 
 
 def refresh_fact_class_change(fact: DataFrame, sources, dims: Dimensions):

@@ -131,3 +131,22 @@ def test_class_changes_are_refreshed_with_one_shuffle_for_all_versions(sources,
     exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(" in line]
     # The loaded keys and the actions are dealt together, and nothing is shuffled again for the versions.
     assert sum("__students#" in line for line in exchanges) == 1
+
+
+def test_enrollments_are_multiplied_after_their_shuffle(sources, dims, monkeypatch, capsys):
+    whole = loaded(facts.load_fact_enrollment(sources, dims))
+    monkeypatch.setattr(facts, "STUDENTS_PER_RANGE", 1)
+    monkeypatch.setattr(lookups, "TASK_ROWS", 0.5)
+    assert loaded(facts.load_fact_enrollment(sources, dims)) == whole
+    earlier = facts.load_fact_enrollment(sources, dims).where("mata_kuliah_id = 2 or mahasiswa_id = 2")
+    plans, number = [], facts.assign_keys_in_stretches
+    monkeypatch.setattr(facts, "assign_keys_in_stretches", lambda df, *a: (plans.append(df), number(df, *a))[1])
+    added, state = facts.refresh_fact_enrollment(earlier, sources, dims)
+    keys = {tuple(r) for r in earlier.select(*facts.FACT_KEY).collect()}
+    expected = [r for r in whole if r[:3] not in keys]
+    first = earlier.agg(F.max("pengambilan_kelas_id")).first()[0] + 1
+    assert sorted(map(tuple, added.collect())) == [(first + i, *r) for i, r in enumerate(expected)] and expected
+    assert state.count() == earlier.count() + len(expected)
+    plans[0].explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(" in line]
+    assert sum("__students#" in line for line in exchanges) == 1
