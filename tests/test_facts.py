@@ -2,6 +2,7 @@
 
 import datetime as dt
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,7 +117,8 @@ def test_class_changes_are_refreshed_with_one_shuffle_for_all_versions(sources,
     whole = loaded(facts.load_fact_class_change(sources, dims))
     monkeypatch.setattr(facts, "STUDENTS_PER_TASK", 1)
     monkeypatch.setattr(lookups, "TASK_ROWS", 0.5)
-    assert loaded(facts.load_fact_class_change(sources, dims)) == whole
+    # Dimensions may be any object that has the tables.
+    assert loaded(facts.load_fact_class_change(sources, SimpleNamespace(**vars(dims)))) == whole
     earlier = facts.load_fact_class_change(sources, dims).where("mata_kuliah_id = 2 or mahasiswa_id is null")
     plans, number = [], facts.assign_keys_in_stretches
     monkeypatch.setattr(facts, "assign_keys_in_stretches", lambda df, *a: (plans.append(df), number(df, *a))[1])
